@@ -16,7 +16,9 @@ from matchframe.functions.exprs import flag, mean_of_present
 from matchframe.operators.games import SIDES, with_side_ratings
 from matchframe.operators.stats import with_scalars
 
-SERIES_ORDER = (F.col("start_ts").asc_nulls_last(), F.col("game_id"))
+def series_order():
+    """Series order: ``start_ts`` with NULL last, then ``game_id``."""
+    return (F.col("start_ts").asc_nulls_last(), F.col("game_id"))
 
 
 def side_means(games: DataFrame, ratings: DataFrame,
@@ -89,7 +91,7 @@ def impute_ratings(games_with_ratings: DataFrame,
         conf = f"_{side}_conf"
         out = out.withColumn(conf, F.coalesce(
             F.col(f"{side}_team_info.conference"), F.lit("Unknown")))
-        w = (Window.partitionBy(f"{side}_team_id").orderBy(*SERIES_ORDER)
+        w = (Window.partitionBy(f"{side}_team_id").orderBy(*series_order())
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         out = out.withColumns({
             f"{side}_{b}": F.last(f"{side}_{b}", ignorenulls=True).over(w)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock timestamps, adaptive query
 # execution (partition coalescing and skew-join splitting at run time) and no
@@ -31,6 +32,8 @@ def build_session(master: str | None = None, app: str = "matchframe",
     if master:
         builder = builder.master(master)
     conf = dict(BASE_CONF)
+    if master and master.startswith("local"):
+        conf["spark.driver.memory"] = "16g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -44,19 +47,31 @@ def build_session(master: str | None = None, app: str = "matchframe",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the cluster.
 
-    Iterative jobs cut their lineage there.  The folder must be on shared
-    storage; the setting is read from the session and never invented here.
+    Iterative and very wide jobs cut their lineage there.  The folder comes
+    from ``spark.checkpoint.dir``.  Only a single-machine session (master
+    ``local``) without the setting gets a fresh folder of its own; on a
+    cluster a missing setting is an error, because executors must share it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage")
+        path = tempfile.mkdtemp(prefix="matchframe-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    sc.setCheckpointDir(path)
     return path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return a DataFrame
+    that reads it back, so later steps plan against a short lineage and a
+    lost executor recomputes from the checkpoint, not from the sources."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
     """Set ``spark.checkpoint.dir`` to ``path`` only when the session has none.
 
