@@ -185,13 +185,19 @@ def stand_in_predictions(split: DataFrame) -> DataFrame:
 _SOLVE_SCHEMA = T.ArrayType(T.DoubleType())
 
 
-def _solve_normal_equations(xtx: pd.Series, xty: pd.Series, p: pd.Series) -> pd.Series:
+# Ridge penalty on the standardised coefficients (not the intercept): it
+# steadies fits on small groups and is negligible for large ones.
+RIDGE = 10.0
+
+
+def _solve_normal_equations(xtx: pd.Series, xty: pd.Series, p: pd.Series,
+                            lam: pd.Series) -> pd.Series:
     out = []
-    for a, b, k in zip(xtx, xty, p):
+    for a, b, k, r in zip(xtx, xty, p, lam):
         k = int(k)
         m = np.asarray(a, dtype=float).reshape(k, k)
         v = np.asarray(b, dtype=float)
-        ridge = 1e-6 * np.trace(m) / max(k, 1) * np.eye(k)
+        ridge = (float(r) + 1e-9 * np.trace(m)) * np.eye(k)
         ridge[0, 0] = 0.0
         try:
             out.append(np.linalg.solve(m + ridge, v).tolist())
@@ -200,8 +206,9 @@ def _solve_normal_equations(xtx: pd.Series, xty: pd.Series, p: pd.Series) -> pd.
     return pd.Series(out)
 
 
-def fit_linear(df: DataFrame, features, target: str, by=()) -> DataFrame:
-    """Least-squares coefficients ``coef`` (intercept first) per group.
+def fit_linear(df: DataFrame, features, target: str, by=(), ridge: float = RIDGE
+               ) -> DataFrame:
+    """Ridge least-squares coefficients ``coef`` (intercept first) per group.
 
     Features are standardised with their group mean and deviation inside
     the sums, so the system stays well conditioned; the coefficients are
@@ -222,7 +229,7 @@ def fit_linear(df: DataFrame, features, target: str, by=()) -> DataFrame:
         F.array(*sums).alias("_xtx"), F.array(*xty).alias("_xty"),
         F.count(F.lit(1)).alias("_n"))
     solve = F.pandas_udf(_solve_normal_equations, _SOLVE_SCHEMA)
-    coef = agg.select(*by, "_n", solve("_xtx", "_xty", F.lit(k)).alias("coef"))
+    coef = agg.select(*by, "_n", solve("_xtx", "_xty", F.lit(k), F.lit(float(ridge))).alias("coef"))
     return (coef.join(stats, by) if by else with_scalars(coef, stats))
 
 

@@ -287,3 +287,44 @@ def compare_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-points against away-points importance by group and feature."""
     return md.compare_importances(_train_importances(spark, data_dir, "home_points"),
                                   _train_importances(spark, data_dir, "away_points"))
+
+
+# --- jobs that fit models -------------------------------------------------
+
+# Boosting settings the registered jobs pass: fewer, larger steps than the
+# library defaults so a run takes seconds rather than minutes.
+QUICK_GBT = {"maxIter": 40, "stepSize": 0.1}
+
+
+def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four expanding time folds over the training seasons: each fold's
+    validation bounds and the margin MAE of a model trained before it."""
+    from matchframe.operators import training as tr
+    s = split_games(spark, data_dir)
+    return tr.time_series_cv(s.where(F.col("split") == "train"))
+
+
+def yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One home-points model per season, scored on its held-out weeks."""
+    from matchframe.operators import training as tr
+    return tr.yearly_metrics(md.week_split(scored_games(spark, data_dir)))
+
+
+def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-points models per conference, season period and season where a
+    segment has more than 100 training rows."""
+    from matchframe.operators import features as ft
+    from matchframe.operators import training as tr
+    s = ft.season_period(split_games(spark, data_dir))
+    return tr.segment_models(s)
+
+
+def train_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0.1 and 0.9 bounds of margin and total for every test game."""
+    from matchframe.operators import training as tr
+    s = md.median_impute(split_games(spark, data_dir))
+    train = s.where(F.col("split") == "train")
+    test = s.where(F.col("split") == "test")
+    out = tr.linear_quantile_bounds(train, test, "margin")
+    out = tr.linear_quantile_bounds(train, out, "total")
+    return out.select("game_id", "margin_lo", "margin_hi", "total_lo", "total_hi")
