@@ -107,13 +107,18 @@ def scoring_history(games: DataFrame) -> DataFrame:
     return out
 
 
-def season_scoring(games: DataFrame) -> DataFrame:
+def season_scoring(games: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Whole-season mean and sample deviation of a side's points, its point
-    difference and scoring efficiency (points / season mean)."""
+    difference and scoring efficiency (points / season mean).
+
+    Aggregates come from ``source`` (default ``games``): passing the narrow
+    game table keeps the plan of a long feature chain from repeating.
+    """
+    src = games if source is None else source
     out = games
     for side in SIDES:
         key = [f"{side}_team_id", "season"]
-        agg = (games.groupBy(*key)
+        agg = (src.groupBy(*key)
                .agg(F.avg(f"{side}_points").alias(f"{side}_season_avg"),
                     F.stddev_samp(f"{side}_points").alias(f"{side}_season_std")))
         out = out.join(agg, key, "left").withColumns({
@@ -124,17 +129,18 @@ def season_scoring(games: DataFrame) -> DataFrame:
     return out
 
 
-def conference_records(games: DataFrame) -> DataFrame:
+def conference_records(games: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Season win rate of each side's conference on that side, and the
     all-time home win rate of the ordered conference pair."""
     hc, ac = (F.col("home_team_info.conference"), F.col("away_team_info.conference"))
-    g = games.withColumns({"_hc": hc, "_ac": ac, "_hw": side_won("home"),
-                           "_aw": side_won("away")})
-    home = (g.where(F.col("_hc").isNotNull()).groupBy("season", "_hc")
+    cols = {"_hc": hc, "_ac": ac, "_hw": side_won("home"), "_aw": side_won("away")}
+    g = games.withColumns(cols)
+    src = g if source is None else source.withColumns(cols)
+    home = (src.where(F.col("_hc").isNotNull()).groupBy("season", "_hc")
             .agg(F.avg("_hw").alias("home_conf_win_rate")))
-    away = (g.where(F.col("_ac").isNotNull()).groupBy("season", "_ac")
+    away = (src.where(F.col("_ac").isNotNull()).groupBy("season", "_ac")
             .agg(F.avg("_aw").alias("away_conf_win_rate")))
-    pair = (g.where(F.col("_hc").isNotNull() & F.col("_ac").isNotNull())
+    pair = (src.where(F.col("_hc").isNotNull() & F.col("_ac").isNotNull())
             .groupBy("_hc", "_ac").agg(F.avg("_hw").alias("conf_vs_conf_history")))
     return (g.join(home, ["season", "_hc"], "left")
             .join(away, ["season", "_ac"], "left")
@@ -142,10 +148,10 @@ def conference_records(games: DataFrame) -> DataFrame:
             .drop("_hc", "_ac", "_hw", "_aw"))
 
 
-def season_timing(games: DataFrame) -> DataFrame:
+def season_timing(games: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Host's 0-based home-game index in the season, weeks remaining and
     share of the season elapsed (by the season's largest week)."""
-    mw = games.groupBy("season").agg(F.max("week").alias("_max_week"))
+    mw = (games if source is None else source).groupBy("season").agg(F.max("week").alias("_max_week"))
     return (games.join(mw, "season", "left")
             .withColumns({
                 "games_into_season": (F.row_number().over(series("home")) - 1).cast("int"),
@@ -155,13 +161,14 @@ def season_timing(games: DataFrame) -> DataFrame:
             .drop("_max_week"))
 
 
-def game_importance(games: DataFrame) -> DataFrame:
+def game_importance(games: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Rivalry games (excitement above the ordered pair's mean plus sample
     deviation) and big games (above the league's 75th percentile)."""
+    src = games if source is None else source
     key = ["home_team_id", "away_team_id"]
-    pair = games.groupBy(*key).agg(
+    pair = src.groupBy(*key).agg(
         (F.avg("excitement") + F.stddev_samp("excitement")).alias("_bar"))
-    q = games.agg(F.percentile("excitement", 0.75).alias("_q75"))
+    q = src.agg(F.percentile("excitement", 0.75).alias("_q75"))
     x = F.col("excitement")
     return (with_scalars(games.join(pair, key, "left"), q)
             .withColumns({"rivalry_game": flag(x > F.col("_bar")),
@@ -223,8 +230,9 @@ def schedule_strength(games: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def average_rank(df: DataFrame, value: str, by: str, out: str) -> DataFrame:
-    """Rank rows within ``by`` by ``value`` descending, ties sharing the
-    mean of their positions; NULL values stay unranked.
+    """Table of ``(by, value, out)``: the rank of each distinct value within
+    ``by``, highest first, ties sharing the mean of their positions; NULL
+    values are not ranked.
 
     Ranks come from counts per distinct value, so the window runs over the
     distinct values of each group, not over its rows.
@@ -233,50 +241,61 @@ def average_rank(df: DataFrame, value: str, by: str, out: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_k")))
     w = (Window.partitionBy(by).orderBy(F.col(value).desc())
          .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.withColumn(
+    return counts.withColumn(
         out, F.coalesce(F.sum("_k").over(w), F.lit(0)) + (F.col("_k") + 1) / 2.0
     ).drop("_k")
-    return df.join(ranks, [by, value], "left")
 
 
-def conference_strength(games: DataFrame, ratings: DataFrame) -> DataFrame:
+def conference_strength(games: DataFrame, ratings: DataFrame,
+                        source: DataFrame | None = None) -> DataFrame:
     """Per side: mean starting Elo and season FPI / SRS of that side's games
     in the season with the same side conference; ``<side>_conf_rank`` ranks
-    the season's games by that conference Elo (highest first, ties averaged)."""
+    the season's games by that conference Elo (highest first, ties averaged).
+
+    Means and ranks are computed from ``source`` (default ``games``) and
+    joined back on (season, conference).
+    """
+    src = games if source is None else source
     r = ratings_once(ratings).select("team_id", "year", "fpi", "srs")
     out = games
     for side in SIDES:
+        conf = F.col(f"{side}_team_info.conference")
         rs = r.select(F.col("team_id").alias("_tid"), F.col("year").alias("_yr"),
                       F.col("fpi").alias("_fpi"), F.col("srs").alias("_srs"))
-        out = (out.join(rs, (out[f"{side}_team_id"] == rs["_tid"])
-                        & (out["season"] == rs["_yr"]), "left")
-               .drop("_tid", "_yr")
-               .withColumn("_conf", F.col(f"{side}_team_info.conference")))
-        means = (out.where(F.col("_conf").isNotNull()).groupBy("season", "_conf")
+        s = (src.select("season", f"{side}_team_id", f"{side}_start_elo",
+                        conf.alias("_conf"))
+             .join(rs, (F.col(f"{side}_team_id") == rs["_tid"])
+                   & (F.col("season") == rs["_yr"]), "left"))
+        means = (s.where(F.col("_conf").isNotNull()).groupBy("season", "_conf")
                  .agg(F.avg(f"{side}_start_elo").alias(f"{side}_conf_elo"),
                       F.avg("_fpi").alias(f"{side}_conf_fpi"),
                       F.avg("_srs").alias(f"{side}_conf_srs")))
-        out = out.join(means, ["season", "_conf"], "left").drop("_conf", "_fpi", "_srs")
-        out = average_rank(out, f"{side}_conf_elo", "season", f"{side}_conf_rank")
+        per_game = s.join(means, ["season", "_conf"])
+        ranks = average_rank(per_game, f"{side}_conf_elo", "season", f"{side}_conf_rank")
+        means = means.join(ranks, ["season", f"{side}_conf_elo"], "left")
+        out = (out.withColumn("_conf", conf)
+               .join(means, ["season", "_conf"], "left").drop("_conf"))
     return out
 
 
-def season_period(games: DataFrame) -> DataFrame:
+def season_period(games: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Early / Mid / Late by the league-wide tertiles of week."""
-    e = games.agg(F.percentile("week", [1 / 3, 2 / 3]).alias("_e"))
+    e = (games if source is None else source).agg(F.percentile("week", [1 / 3, 2 / 3]).alias("_e"))
     wk = F.col("week")
     label = (F.when(wk <= F.col("_e")[0], "Early")
              .when(wk <= F.col("_e")[1], "Mid").otherwise("Late"))
     return with_scalars(games, e).withColumn("season_period", label).drop("_e")
 
 
-def expected_scoring(games_with_lines: DataFrame, ratings: DataFrame) -> DataFrame:
+def expected_scoring(games_with_lines: DataFrame, ratings: DataFrame,
+                     source: DataFrame | None = None) -> DataFrame:
     """Over/under filled with its league mean, and its product with the
     host's offensive efficiency and 1.1."""
     r = ratings_once(ratings).select(
         F.col("team_id").alias("_tid"), F.col("year").alias("_yr"),
         F.col("fpi_offensive_efficiency").alias("_eff"))
-    m = games_with_lines.agg(F.avg("over_under").alias("_ou_mean"))
+    m = (games_with_lines if source is None else source).agg(
+        F.avg("over_under").alias("_ou_mean"))
     g = games_with_lines.join(r, (games_with_lines["home_team_id"] == r["_tid"])
                               & (games_with_lines["season"] == r["_yr"]), "left")
     return (with_scalars(g, m)

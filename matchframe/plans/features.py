@@ -342,23 +342,24 @@ def feature_table(games: DataFrame, lines: DataFrame, weather: DataFrame,
     base = presence_flags(base)
     base = lk.rolling_metrics(base, metrics, 5)
     base = base.join(lk.head_to_head(cg, 3), "game_id", "left")
-    # Steps that join an aggregate of their own input back double the plan;
-    # checkpoints between groups of them keep planning linear.
-    out = cut_lineage(base)
-    # Within-season series windows (team, season), then across-season ones.
-    out = ft.streaks(out)
+    # Group aggregates are computed once from the checkpointed base table
+    # and joined back, so the plan grows linearly with the feature steps
+    # and the joins building the base run once.
+    base = cut_lineage(base)
+    out = ft.streaks(base)
     out = ft.momentum(out)
     out = ft.win_quality(out)
     out = ft.scoring_history(out)
     out = ft.rest_days(out)
     out = ft.rest_features(out)
-    out = cut_lineage(ft.season_scoring(out))
-    out = cut_lineage(ft.conference_records(out))
-    out = cut_lineage(ft.game_importance(ft.season_timing(out)))
+    out = ft.season_scoring(out, source=base)
+    out = ft.conference_records(out, source=base)
+    out = ft.season_timing(out, source=base)
+    out = ft.game_importance(out, source=base)
     out = ft.schedule_strength(out, ratings)
-    out = cut_lineage(ft.conference_strength(out, ratings))
-    out = ft.season_period(out)
-    out = ft.expected_scoring(out, ratings)
+    out = ft.conference_strength(out, ratings, source=base)
+    out = ft.season_period(out, source=base)
+    out = ft.expected_scoring(out, ratings, source=base)
     out = ft.rating_interactions(out)
     out = ft.form_interactions(out)
     return out
@@ -379,8 +380,8 @@ def rating_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     cg = g.current_games(t.games)
     x = side_means(cg, t.team_ratings)
     x = lk.rolling_metrics(x, t.team_metrics, 5)
-    x = cut_lineage(ft.rest_features(ft.rest_days(x)))
-    x = ft.conference_strength(x, t.team_ratings)
+    x = ft.rest_features(ft.rest_days(x))
+    x = ft.conference_strength(x, t.team_ratings, source=cg)
     out = ft.rating_interactions(x)
     keep = [c for c in out.columns if c.endswith("_diff") or c.startswith("rest_x_")]
     return out.select("game_id", "rest_advantage", *keep)
@@ -390,10 +391,10 @@ def form_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host-minus-visitor momentum, win quality, conference rank and form,
     scaled by rest advantage and season progress."""
     t = tables(spark, data_dir)
-    x = g.current_games(t.games)
-    x = cut_lineage(ft.momentum(ft.win_quality(x)))
-    x = ft.conference_strength(x, t.team_ratings)
-    x = ft.season_timing(ft.rest_features(ft.rest_days(x)))
+    cg = g.current_games(t.games)
+    x = ft.momentum(ft.win_quality(cg))
+    x = ft.conference_strength(x, t.team_ratings, source=cg)
+    x = ft.season_timing(ft.rest_features(ft.rest_days(x)), source=cg)
     out = ft.form_interactions(x)
     keep = [c for c in out.columns if c.endswith("_diff")]
     return out.select("game_id", "rest_advantage", "season_progress", *keep)

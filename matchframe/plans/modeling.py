@@ -14,6 +14,7 @@ from matchframe.operators import games as g
 from matchframe.operators import modeling as md
 from matchframe.operators.stats import with_scalars
 from matchframe.plans.base import CURRENT_GAMES_CTE, WEATHER_CTE, tables
+from matchframe.session import cut_lineage
 
 
 def scored_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,12 @@ def scored_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored games split in time: latest season test, earlier train."""
-    return md.temporal_split(scored_games(spark, data_dir))
+    """Scored games split in time: latest season test, earlier train.
+
+    The table feeds several aggregations and fits, so it is written once to
+    the checkpoint folder rather than recomputed by each of them.
+    """
+    return cut_lineage(md.temporal_split(scored_games(spark, data_dir)))
 
 
 def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +312,7 @@ def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One home-points model per season, scored on its held-out weeks."""
     from matchframe.operators import training as tr
-    return tr.yearly_metrics(md.week_split(scored_games(spark, data_dir)))
+    return tr.yearly_metrics(cut_lineage(md.week_split(scored_games(spark, data_dir))))
 
 
 def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,11 +66,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return a DataFrame
-    that reads it back, so later steps plan against a short lineage and a
-    lost executor recomputes from the checkpoint, not from the sources."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in a new folder of the checkpoint
+    folder and return a DataFrame that reads it back.
+
+    Later steps plan against a short lineage, a lost executor recomputes
+    from the written table rather than from the sources, and reads of the
+    table get column pruning and filter pushdown.  The plan runs once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
