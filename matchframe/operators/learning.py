@@ -87,8 +87,9 @@ def fit_q_table(transitions: DataFrame, q: DataFrame | None = None,
         current = pairs.join(saved, ["run_id", "state", "action"], "left") \
             .withColumn("q", F.coalesce("q", F.lit(0.0)))
         extra = saved.join(pairs, ["run_id", "state", "action"], "left_anti")
-    grouped = cut_lineage(grouped)
-    for _ in range(sweeps):
+    if sweeps > 1:
+        grouped = cut_lineage(grouped)
+    for sweep in range(sweeps):
         known = current if extra is None else current.unionByName(extra)
         v = state_values(known)
         target = F.col("r") + F.when(~F.col("done"),
@@ -96,10 +97,13 @@ def fit_q_table(transitions: DataFrame, q: DataFrame | None = None,
         means = (grouped.join(v, ["run_id", "next_state"], "left")
                  .groupBy("run_id", "state", "action")
                  .agg((F.sum(F.col("n") * target) / F.sum("n")).alias("_t")))
-        current = cut_lineage(
-            current.join(means, ["run_id", "state", "action"])
-            .select("run_id", "state", "action",
-                    (F.col("q") + alpha * (F.col("_t") - F.col("q"))).alias("q")))
+        current = (current.join(means, ["run_id", "state", "action"])
+                   .select("run_id", "state", "action",
+                           (F.col("q") + alpha * (F.col("_t") - F.col("q"))).alias("q")))
+        if sweep < sweeps - 1:
+            # Cut the lineage between sweeps so each one plans and recovers
+            # from the previous sweep's written table.
+            current = cut_lineage(current)
     return current
 
 

@@ -8,17 +8,15 @@ never influence them.
 Linear models are fitted from their normal equations: one grouped
 aggregation sums ``x_i * x_j`` and ``x_i * y`` over the rows of each group
 (a season, a fold, a segment), and only the resulting (p+1)^2 numbers per
-group are solved, in a small vectorised UDF.  This keeps fitting fully
-distributed however many rows a group holds.
+group are solved by Gauss-Jordan elimination written with higher-order
+functions, on the JVM.  This keeps fitting fully distributed however many
+rows a group holds.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchframe.functions.exprs import flag, pearson
 from matchframe.operators import features as ft
@@ -182,28 +180,37 @@ def stand_in_predictions(split: DataFrame) -> DataFrame:
                           "pred_total": F.col("total_mean")}))
 
 
-_SOLVE_SCHEMA = T.ArrayType(T.DoubleType())
-
-
 # Ridge penalty on the standardised coefficients (not the intercept): it
 # steadies fits on small groups and is negligible for large ones.
 RIDGE = 10.0
 
 
-def _solve_normal_equations(xtx: pd.Series, xty: pd.Series, p: pd.Series,
-                            lam: pd.Series) -> pd.Series:
-    out = []
-    for a, b, k, r in zip(xtx, xty, p, lam):
-        k = int(k)
-        m = np.asarray(a, dtype=float).reshape(k, k)
-        v = np.asarray(b, dtype=float)
-        ridge = (float(r) + 1e-9 * np.trace(m)) * np.eye(k)
-        ridge[0, 0] = 0.0
-        try:
-            out.append(np.linalg.solve(m + ridge, v).tolist())
-        except np.linalg.LinAlgError:
-            out.append(np.linalg.lstsq(m + ridge, v, rcond=None)[0].tolist())
-    return pd.Series(out)
+def solve_symmetric(xtx: Column, xty: Column, k: int, ridge: float) -> Column:
+    """Solve ``(X'X + ridge I') b = X'y`` row by row on the JVM.
+
+    ``xtx`` is the k x k matrix flattened row-major and ``xty`` the k-vector;
+    the intercept (index 0) is not penalised.  Gauss-Jordan elimination
+    without pivoting, which is stable for the symmetric positive-definite
+    systems that ridge normal equations give, written with the
+    ``transform`` / ``aggregate`` higher-order functions.
+    """
+    idx = F.sequence(F.lit(0), F.lit(k - 1))
+    trace = F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + F.element_at(xtx, i * k + i + 1))
+    lam = F.lit(float(ridge)) + F.lit(1e-9) * trace
+    augmented = F.transform(idx, lambda i: F.concat(
+        F.transform(idx, lambda j: F.element_at(xtx, i * k + j + 1)
+                    + F.when((i == j) & (i > 0), lam).otherwise(F.lit(0.0))),
+        F.array(F.element_at(xty, i + 1))))
+
+    def eliminate(m, p):
+        pivot = m[p]
+        d = pivot[p]
+        return F.transform(m, lambda row, i: F.when(
+            i == p, F.transform(row, lambda v: v / d)).otherwise(
+            F.zip_with(row, pivot, lambda a, b: a - row[p] / d * b)))
+
+    solved = F.aggregate(idx, augmented, eliminate)
+    return F.transform(solved, lambda row: row[k])
 
 
 def fit_linear(df: DataFrame, features, target: str, by=(), ridge: float = RIDGE
@@ -241,8 +248,8 @@ def fit_linear(df: DataFrame, features, target: str, by=(), ridge: float = RIDGE
     agg = (agg.join(n, by) if by else with_scalars(agg, n)).select(
         *by, "_n", F.transform("_m", lambda e: e["v"]).alias("_xtx"),
         F.transform("_t", lambda e: e["v"]).alias("_xty"))
-    solve = F.pandas_udf(_solve_normal_equations, _SOLVE_SCHEMA)
-    coef = agg.select(*by, "_n", solve("_xtx", "_xty", F.lit(k), F.lit(float(ridge))).alias("coef"))
+    coef = agg.select(*by, "_n", solve_symmetric(F.col("_xtx"), F.col("_xty"), k, ridge)
+                      .alias("coef"))
     return (coef.join(stats, by) if by else with_scalars(coef, stats))
 
 

@@ -317,6 +317,11 @@ FROM x"""
 
 # --- the whole feature table ----------------------------------------------
 
+# Columns the window and group features read.
+SERIES_COLUMNS = ["game_id", "season", "week", "start_ts", "home_team_id", "away_team_id",
+                  "home_points", "away_points", "home_start_elo", "away_start_elo",
+                  "excitement", "home_team_info", "away_team_info", "over_under"]
+
 
 def feature_table(games: DataFrame, lines: DataFrame, weather: DataFrame,
                   ratings: DataFrame, metrics: DataFrame,
@@ -342,24 +347,29 @@ def feature_table(games: DataFrame, lines: DataFrame, weather: DataFrame,
     base = presence_flags(base)
     base = lk.rolling_metrics(base, metrics, 5)
     base = base.join(lk.head_to_head(cg, 3), "game_id", "left")
-    # Group aggregates are computed once from the checkpointed base table
-    # and joined back, so the plan grows linearly with the feature steps
-    # and the joins building the base run once.
+    # The window features are computed on a narrow projection of the
+    # checkpointed base table and joined back once, so the many window
+    # shuffles move a dozen columns per game rather than the whole table.
+    # Group aggregates come from the same narrow table and are joined back,
+    # so the plan grows linearly with the feature steps.
     base = cut_lineage(base)
-    out = ft.streaks(base)
+    narrow = base.select(*[c for c in SERIES_COLUMNS if c in base.columns])
+    out = ft.streaks(narrow)
     out = ft.momentum(out)
     out = ft.win_quality(out)
     out = ft.scoring_history(out)
     out = ft.rest_days(out)
     out = ft.rest_features(out)
-    out = ft.season_scoring(out, source=base)
-    out = ft.conference_records(out, source=base)
-    out = ft.season_timing(out, source=base)
-    out = ft.game_importance(out, source=base)
+    out = ft.season_scoring(out, source=narrow)
+    out = ft.conference_records(out, source=narrow)
+    out = ft.season_timing(out, source=narrow)
+    out = ft.game_importance(out, source=narrow)
     out = ft.schedule_strength(out, ratings)
-    out = ft.conference_strength(out, ratings, source=base)
-    out = ft.season_period(out, source=base)
-    out = ft.expected_scoring(out, ratings, source=base)
+    out = ft.conference_strength(out, ratings, source=narrow)
+    out = ft.season_period(out, source=narrow)
+    out = ft.expected_scoring(out, ratings, source=narrow)
+    derived = [c for c in out.columns if c not in narrow.columns]
+    out = base.join(out.select("game_id", *derived), "game_id")
     out = ft.rating_interactions(out)
     out = ft.form_interactions(out)
     return out

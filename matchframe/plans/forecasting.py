@@ -112,7 +112,8 @@ def growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formatted expected-case metrics of each valid initiative."""
     inputs = _inputs(spark, data_dir)
-    per_model = {m: fc.model_forecast(inputs, m) for m in fc.REPORT_METRICS}
+    scenarios = fc.scenario_table(inputs)
+    per_model = {m: fc.model_forecast(inputs, m, scenarios) for m in fc.REPORT_METRICS}
     return fc.forecast_report(per_model, fc.forecast_initiatives(inputs))
 
 

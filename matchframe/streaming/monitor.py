@@ -157,7 +157,9 @@ def _write_marker(spark: SparkSession, folder: str, offset_s: int) -> None:
 
 def _drain(spark, source, output, checkpoint, max_files_per_trigger, file_filter):
     data = read_transitions_stream(spark, source, max_files_per_trigger, file_filter)
-    markers = read_transitions_stream(spark, _marker_dir(checkpoint))
+    # One control file per micro-batch: the first moves the watermark, the
+    # second runs the batch in which the timeouts fire.
+    markers = read_transitions_stream(spark, _marker_dir(checkpoint), 1)
     stream = training_monitor(data.unionByName(markers))
     q = (stream.writeStream.format("parquet").outputMode("append")
          .option("path", output).option("checkpointLocation", checkpoint)
@@ -173,8 +175,9 @@ def run_monitor(spark: SparkSession, source: str, output: str, checkpoint: str,
     so a rerun resumes without repeating or skipping rows.
 
     With ``close`` the input is declared complete afterwards: two control
-    rows, processed in two further runs, advance the watermark and then
-    fire the timeouts that release episodes still held back.
+    rows, read in two micro-batches of one further run, advance the
+    watermark and then fire the timeouts that release episodes still held
+    back.
     """
     markers = _marker_dir(checkpoint)
     spark.createDataFrame([], TRANSITIONS).write.mode("append").parquet(markers)
@@ -182,7 +185,7 @@ def run_monitor(spark: SparkSession, source: str, output: str, checkpoint: str,
     if close:
         for offset in (0, 1):
             _write_marker(spark, markers, offset)
-            _drain(spark, source, output, checkpoint, max_files_per_trigger, file_filter)
+        _drain(spark, source, output, checkpoint, max_files_per_trigger, file_filter)
 
 
 def monitor_result(spark: SparkSession, output: str) -> DataFrame:
