@@ -2,10 +2,11 @@
 
 A team's home games and its away games are separate series.  A series is
 ordered by ``start_ts`` (NULL last) then ``game_id`` and its frames include
-the current game.  Within-season features partition by ``(team, season)``,
-which bounds a window partition to one team-season however large a team's
-history grows; only the across-season features (rest days, expanding
-scoring history) partition by team alone.
+the current game.  Within-season features partition by ``(team, season)`` and
+across-season ones (rest days, expanding scoring history) by team.  The
+window operators take ``sides`` so a chain can run all host windows, then
+all visitor windows: a hash partitioning on the team satisfies every
+(team, season) window after it, so each side shuffles once.
 
 League-wide values (percentile edges, means) are one-row aggregates
 broadcast back.  Group values (conference, pair, season) are grouped
@@ -49,12 +50,12 @@ def point_diff(side: str):
     return F.col(f"{side}_points") - F.col(f"{other(side)}_points")
 
 
-def rest_days(games: DataFrame) -> DataFrame:
+def rest_days(games: DataFrame, sides=SIDES) -> DataFrame:
     """``<side>_rest_days``: whole days since the previous game of the
     team's series on that side (across seasons); NULL for the first game and
     for games without a start time, which are nobody's predecessor."""
     out = games
-    for side in SIDES:
+    for side in sides:
         has_ts = F.col("start_ts").isNotNull()
         w = Window.partitionBy(f"{side}_team_id", has_ts).orderBy(*_order())
         t = F.unix_micros(F.col("start_ts").cast("timestamp"))
@@ -73,11 +74,11 @@ def rest_features(games_with_rest: DataFrame) -> DataFrame:
         "away_short_rest": flag(a < 6), "away_long_rest": flag(a > 8)})
 
 
-def streaks(games: DataFrame) -> DataFrame:
+def streaks(games: DataFrame, sides=SIDES) -> DataFrame:
     """Win flag and running win / loss streaks per side within the season;
     a tie or NULL score is a loss for both sides."""
     out = games
-    for side in SIDES:
+    for side in sides:
         w = running(side)
         rn = F.row_number().over(series(side))
         out = out.withColumns({f"{side}_won": side_won(side), "_rn": rn})
@@ -92,11 +93,11 @@ def streaks(games: DataFrame) -> DataFrame:
     return out
 
 
-def scoring_history(games: DataFrame) -> DataFrame:
+def scoring_history(games: DataFrame, sides=SIDES) -> DataFrame:
     """Expanding and last-3 / last-5 scoring across seasons, and the
     in-season expanding mean (``venue_scoring``), per side."""
     out = games
-    for side in SIDES:
+    for side in sides:
         p = F.col(f"{side}_points")
         out = out.withColumns({
             f"{side}_historical_scoring": F.avg(p).over(running(side, False)),
@@ -176,11 +177,11 @@ def game_importance(games: DataFrame, source: DataFrame | None = None) -> DataFr
             .drop("_bar", "_q75"))
 
 
-def momentum(games: DataFrame) -> DataFrame:
+def momentum(games: DataFrame, sides=SIDES) -> DataFrame:
     """Mean points over the last 3 and 6 games of the side's season series,
     their difference and an in-form flag."""
     out = games
-    for side in SIDES:
+    for side in sides:
         p = F.col(f"{side}_points")
         l3 = F.avg(p).over(running(side, True, 3))
         l6 = F.avg(p).over(running(side, True, 6))
@@ -192,12 +193,12 @@ def momentum(games: DataFrame) -> DataFrame:
     return out
 
 
-def win_quality(games: DataFrame) -> DataFrame:
+def win_quality(games: DataFrame, sides=SIDES) -> DataFrame:
     """Recency-weighted margin of recent wins: for game i of n in the side's
     season series, ``diff * won * exp(-(n - i) / 3)``, averaged over the
     last three games."""
     out = games
-    for side in SIDES:
+    for side in sides:
         whole = Window.partitionBy(f"{side}_team_id", "season")
         d = point_diff(side)
         raw = (d * flag(d > 0)
@@ -209,12 +210,12 @@ def win_quality(games: DataFrame) -> DataFrame:
     return out
 
 
-def schedule_strength(games: DataFrame, ratings: DataFrame) -> DataFrame:
+def schedule_strength(games: DataFrame, ratings: DataFrame, sides=SIDES) -> DataFrame:
     """Running mean of opponents' starting Elo, FPI and SRS over the side's
     season series, up to and including each game."""
     r = ratings_once(ratings).select("team_id", "year", "fpi", "srs")
     out = games
-    for side in SIDES:
+    for side in sides:
         opp = other(side)
         ro = r.select(F.col("team_id").alias("_otid"), F.col("year").alias("_oyr"),
                       F.col("fpi").alias("_ofpi"), F.col("srs").alias("_osrs"))

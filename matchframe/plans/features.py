@@ -354,17 +354,21 @@ def feature_table(games: DataFrame, lines: DataFrame, weather: DataFrame,
     # so the plan grows linearly with the feature steps.
     base = cut_lineage(base)
     narrow = base.select(*[c for c in SERIES_COLUMNS if c in base.columns])
-    out = ft.streaks(narrow)
-    out = ft.momentum(out)
-    out = ft.win_quality(out)
-    out = ft.scoring_history(out)
-    out = ft.rest_days(out)
+    out = narrow
+    for side in SIDES:
+        # The team-only window first: its partitioning serves the rest.
+        out = ft.scoring_history(out, sides=(side,))
+        out = ft.rest_days(out, sides=(side,))
+        out = ft.streaks(out, sides=(side,))
+        out = ft.momentum(out, sides=(side,))
+        out = ft.win_quality(out, sides=(side,))
+        if side == "home":
+            out = ft.season_timing(out, source=narrow)
+        out = ft.schedule_strength(out, ratings, sides=(side,))
     out = ft.rest_features(out)
     out = ft.season_scoring(out, source=narrow)
     out = ft.conference_records(out, source=narrow)
-    out = ft.season_timing(out, source=narrow)
     out = ft.game_importance(out, source=narrow)
-    out = ft.schedule_strength(out, ratings)
     out = ft.conference_strength(out, ratings, source=narrow)
     out = ft.season_period(out, source=narrow)
     out = ft.expected_scoring(out, ratings, source=narrow)

@@ -100,3 +100,25 @@ def test_week_split_holds_out_whole_weeks(spark, root):
     again = modeling.week_split(spark, f"{root}/sf0.01").toPandas()
     pd.testing.assert_frame_equal(s.sort_values("game_id").reset_index(drop=True),
                                   again.sort_values("game_id").reset_index(drop=True))
+
+
+def test_feature_table_agrees_with_single_jobs(spark, root):
+    from matchframe.plans import cleaning, features
+    from matchframe.plans.features import feature_table
+    d = f"{root}/odd"
+    t = {n: read_table(spark, d, n) for n in ("games", "betting_lines", "game_weather",
+                                               "team_ratings", "team_metrics")}
+    wide = feature_table(t["games"], t["betting_lines"], t["game_weather"],
+                         t["team_ratings"], t["team_metrics"], dedupe=False)
+    checks = [(features.streaks, ["home_streak", "away_loss_streak"]),
+              (features.rest_days, ["home_rest_days", "away_rest_days"]),
+              (features.scoring_history, ["home_last5_avg", "away_historical_scoring"]),
+              (features.win_quality, ["home_win_quality"]),
+              (features.season_timing, ["games_into_season", "season_progress"]),
+              (features.schedule_strength, ["away_sos_fpi"]),
+              (features.conference_strength, ["home_conf_rank", "away_conf_srs"]),
+              (features.expected_scoring, ["scoring_efficiency_interaction"]),
+              (cleaning.head_to_head, ["h2h_games", "h2h_avg_margin"])]
+    for job, cols in checks:
+        single = job(spark, d).select("game_id", *cols)
+        assert_same(wide.select("game_id", *cols), single.toPandas())
