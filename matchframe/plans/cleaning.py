@@ -329,3 +329,21 @@ def resolve_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team names of each matchup request with missing / unseen flags."""
     t = tables(spark, data_dir)
     return lk.resolve_matchups(t.matchup_requests, t.games)
+
+
+def _label_team_sql(c):
+    return (f"CASE WHEN {c} IS NOT NULL THEN regexp_replace(CASE WHEN strpos({c}, ' - ') > 0 "
+            f"THEN {c}[length({c}) - strpos(reverse({c}), reverse(' - ')) + 2:] ELSE {c} END, "
+            f"'^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$', '', 'g') END")
+
+
+RESOLVE_MATCHUPS_SQL = f"""
+WITH r AS (SELECT request_id, {_label_team_sql('home_label')} AS home_team,
+                  {_label_team_sql('away_label')} AS away_team FROM matchup_requests),
+h AS (SELECT DISTINCT home_team AS t FROM games),
+a AS (SELECT DISTINCT away_team AS t FROM games)
+SELECT request_id, home_team, away_team,
+  coalesce(home_team = '', true) AS home_missing, coalesce(away_team = '', true) AS away_missing,
+  NOT coalesce(home_team = '', true) AND home_team NOT IN (SELECT t FROM h) AS host_unseen,
+  NOT coalesce(away_team = '', true) AND away_team NOT IN (SELECT t FROM a) AS visitor_unseen
+FROM r"""

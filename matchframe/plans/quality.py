@@ -84,6 +84,24 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.iqr_outliers(current(spark, data_dir))
 
 
+def _iqr_sql():
+    from matchframe.operators.stats import GAME_MEASURES
+    cols = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in GAME_MEASURES)
+    return f"""
+WITH {CURRENT_GAMES_CTE},
+l AS (SELECT * FROM (UNPIVOT (SELECT {cols} FROM cg) ON COLUMNS(*) INTO NAME column_name VALUE v)),
+q AS (SELECT column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM l
+      GROUP BY 1)
+SELECT column_name, q1, q3,
+  count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers,
+  round(100.0 * count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))
+        / (SELECT count(*) FROM cg), 2) AS outliers_pct
+FROM l JOIN q USING (column_name) GROUP BY 1, 2, 3"""
+
+
+IQR_OUTLIERS_SQL = _iqr_sql()
+
+
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-game data quality score and suspicious-value flag."""
     t = tables(spark, data_dir)

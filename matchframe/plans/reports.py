@@ -219,6 +219,28 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.weather_impact(gw, 5)
 
 
+WEATHER_IMPACT_SQL = f"""
+WITH {CURRENT_GAMES_CTE}, {WEATHER_CTE},
+x AS (SELECT cg.home_points, w.temperature AS t FROM cg JOIN w USING (game_id)
+      WHERE w.temperature IS NOT NULL),
+e AS (SELECT quantile_cont(t, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q FROM x),
+b AS (SELECT x.*, CASE WHEN t <= q[2] THEN 1 WHEN t <= q[3] THEN 2 WHEN t <= q[4] THEN 3
+                       WHEN t <= q[5] THEN 4 ELSE 5 END AS band FROM x, e),
+s AS (SELECT band, quantile_cont(home_points, 0.25) AS q1, quantile_cont(home_points, 0.5) AS median,
+             quantile_cont(home_points, 0.75) AS q3 FROM b WHERE home_points IS NOT NULL GROUP BY band),
+bx AS (SELECT band, s.q1, s.median, s.q3,
+  min(home_points) FILTER (WHERE home_points >= s.q1 - 1.5 * (s.q3 - s.q1)) AS low_whisker,
+  max(home_points) FILTER (WHERE home_points <= s.q3 + 1.5 * (s.q3 - s.q1)) AS high_whisker,
+  count(*) FILTER (WHERE home_points < s.q1 - 1.5 * (s.q3 - s.q1)
+                   OR home_points > s.q3 + 1.5 * (s.q3 - s.q1)) AS outliers
+  FROM b JOIN s USING (band) WHERE home_points IS NOT NULL GROUP BY ALL),
+bands AS (SELECT unnest(range(1, 6)) AS band)
+SELECT CAST(bands.band AS INT) AS band, e.q[bands.band] AS lower, e.q[bands.band + 1] AS upper,
+  coalesce((SELECT count(*) FROM b WHERE b.band = bands.band), 0) AS games,
+  bx.q1, bx.median, bx.q3, bx.low_whisker, bx.high_whisker, bx.outliers
+FROM bands CROSS JOIN e LEFT JOIN bx ON bx.band = bands.band"""
+
+
 def betting_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result minus spread and total minus over/under for each game."""
     return st.betting_errors(_with_lines(spark, data_dir))

@@ -9,23 +9,25 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from matchframe.plans import (cleaning, features, feedback, forecasting, learning, modeling,
-                              quality, reports)
+from matchframe.plans import (cleaning, features, feedback, forecasting, learning, matchups,
+                              modeling, quality, reports)
 
 CHECKED = [
     (reports, ["deduped_conference_performance", "conference_performance", "league_overview",
                "team_catalog", "scoring_summary", "describe_columns", "season_summary",
-               "weekly_trends", "points_histogram", "box_stats", "betting_errors"]),
+               "weekly_trends", "points_histogram", "box_stats", "betting_errors",
+               "weather_impact"]),
     (cleaning, ["ingest_game_feed", "dedupe_games", "coerce_line_values", "flatten_team_info",
                 "side_means", "presence_flags", "impute_global", "impute_by_group",
                 "impute_ratings", "attach_game_facts", "attach_ratings", "rolling_metrics",
-                "head_to_head", "latest_elo", "team_conference"]),
+                "head_to_head", "latest_elo", "team_conference", "resolve_matchups"]),
     (features, ["rest_days", "rest_features", "streaks", "scoring_history", "season_scoring",
                 "conference_records", "season_timing", "game_importance", "momentum",
                 "win_quality", "schedule_strength", "conference_strength", "season_period",
                 "expected_scoring"]),
     (quality, ["feed_audit", "season_coverage", "duplicate_games", "quality_score",
-               "problem_rows"]),
+               "problem_rows", "iqr_outliers"]),
+    (matchups, ["team_form", "h2h_factor"]),
     (forecasting, ["expand_scenarios", "upsell_forecast"]),
     (feedback, ["extract_palettes"]),
     (learning, ["fit_q_tables", "greedy_policy", "episode_metrics", "convergence"]),
