@@ -320,7 +320,9 @@ def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     segment has more than 100 training rows."""
     from matchframe.operators import features as ft
     from matchframe.operators import training as tr
-    s = ft.season_period(split_games(spark, data_dir))
+    # Week tertiles are those of all current games, as in season_period.
+    cg = g.current_games(tables(spark, data_dir).games)
+    s = ft.season_period(split_games(spark, data_dir), source=cg)
     return tr.segment_models(s)
 
 
