@@ -84,3 +84,22 @@ def clamp_low(c, low: float) -> Column:
 def round_half_up(c, digits: int) -> Column:
     """Round half away from zero (Spark's ``round``)."""
     return F.round(col(c), digits)
+
+
+# A number as text: optional sign, digits with optional fraction, optional
+# exponent (the forms a CSV writer produces).
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def to_number(c) -> Column:
+    """Text to double; anything that is not a plain number gives NULL."""
+    s = strip(c)
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+
+
+def to_flag(c) -> Column:
+    """Text flag as 0/1: true/false in any case, else the truncated number,
+    else 0."""
+    s = F.lower(strip(c))
+    return (F.when(s == "true", 1).when(s == "false", 0)
+            .otherwise(F.coalesce(F.floor(to_number(c)).cast("int"), F.lit(0))))

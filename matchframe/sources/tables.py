@@ -158,3 +158,35 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name, self.raw)
+
+
+def coerce_types(df: DataFrame, numeric=(), timestamps=(), flags=()) -> DataFrame:
+    """Type text columns: unparseable numbers and times become NULL; flags
+    become 1/0 (true/false, else the truncated number, else 0)."""
+    from matchframe.functions.exprs import to_flag, to_number
+    cols = {c: to_number(F.col(c)) for c in numeric}
+    cols.update({c: F.try_to_timestamp(F.col(c)).cast("timestamp_ntz") for c in timestamps})
+    cols.update({c: to_flag(F.col(c)) for c in flags})
+    return df.withColumns(cols)
+
+
+def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a games or feature table written as CSV with a header.
+
+    Every column arrives as text and is typed by name: ids, season and week
+    as integers, timestamps by name, flags to 1/0, the rest as numbers when
+    they parse; text columns (teams, schools, conferences, labels) stay text.
+    A missing folder is an error.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text_names = ("team", "school", "conference", "season_type", "season_period", "provider",
+                  "division", "classification", "line_scores", "team_info")
+    ts = [c for c in raw.columns if c.endswith("_ts")]
+    flags = [c for c in raw.columns if c in ("neutral_site", "conference_game")]
+    text = [c for c in raw.columns if c.endswith(text_names)]
+    ids = [c for c in raw.columns if c == "game_id" or c.endswith("_team_id")]
+    ints = [c for c in raw.columns if c in ("season", "week")]
+    numeric = [c for c in raw.columns if c not in ts + flags + text + ids + ints]
+    out = coerce_types(raw, numeric=numeric, timestamps=ts, flags=flags)
+    return out.withColumns({**{c: F.col(c).try_cast("long") for c in ids},
+                            **{c: F.col(c).try_cast("int") for c in ints}})
