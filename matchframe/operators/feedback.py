@@ -9,7 +9,7 @@ no shuffle; only attaching replies to posts joins on ``post_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.exprs import strip
