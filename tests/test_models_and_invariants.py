@@ -1,4 +1,4 @@
-"""Model contracts and properties that must hold for any input."""
+"""Model guarantees and properties that must hold for any input."""
 
 from __future__ import annotations
 
