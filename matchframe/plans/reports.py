@@ -276,3 +276,20 @@ def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                "measure")
     return st.approx_quantiles(v, ["season", "measure"],
                                [i / 10 for i in range(1, 10)])
+
+
+def line_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin histograms of every betting line's parsed spread and
+    over/under and of the opening spread and over/under."""
+    lines = tables(spark, data_dir).betting_lines
+    x = g.coerce_line_values(lines).join(
+        lines.select("line_id", "spread_open", "over_under_open"), "line_id")
+    return st.histogram(st.long_values(
+        x, ["spread", "over_under", "spread_open", "over_under_open"]), 30)
+
+
+def rating_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin histograms of season Elo, FPI, SRS and SP overall over
+    team-years (repeated team-years counted once)."""
+    r = g.ratings_once(tables(spark, data_dir).team_ratings)
+    return st.histogram(st.long_values(r, ["elo", "fpi", "srs", "sp_overall"]), 30)

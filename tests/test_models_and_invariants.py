@@ -122,3 +122,16 @@ def test_feature_table_agrees_with_single_jobs(spark, root):
     for job, cols in checks:
         single = job(spark, d).select("game_id", *cols)
         assert_same(wide.select("game_id", *cols), single.toPandas())
+
+
+def test_line_and_rating_histograms_cover_every_value(spark, root):
+    d = f"{root}/odd"
+    lines = read_table(spark, d, "betting_lines")
+    h = {r.column_name: r.c for r in reports.line_histograms(spark, d)
+         .groupBy("column_name").agg(F.sum("count").alias("c")).collect()}
+    assert h["spread_open"] == lines.where("spread_open IS NOT NULL").count()
+    assert h["over_under"] == g.coerce_line_values(lines).where("over_under IS NOT NULL").count()
+    r = {x.column_name: x.c for x in reports.rating_histograms(spark, d)
+         .groupBy("column_name").agg(F.sum("count").alias("c")).collect()}
+    ratings = g.ratings_once(read_table(spark, d, "team_ratings"))
+    assert r["elo"] == ratings.where("elo IS NOT NULL").count()
