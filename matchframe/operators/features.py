@@ -50,18 +50,44 @@ def point_diff(side: str):
     return F.col(f"{side}_points") - F.col(f"{other(side)}_points")
 
 
+def time_bucket():
+    """Calendar year of ``start_ts``; games without a time sort last."""
+    return F.coalesce(F.year("start_ts"), F.lit(9999))
+
+
+def _carry_window(side: str) -> Window:
+    """Over a small per-(team, year) table: all earlier years of the team."""
+    return (Window.partitionBy(f"{side}_team_id").orderBy("_bucket")
+            .rowsBetween(Window.unboundedPreceding, -1))
+
+
 def rest_days(games: DataFrame, sides=SIDES) -> DataFrame:
     """``<side>_rest_days``: whole days since the previous game of the
     team's series on that side (across seasons); NULL for the first game and
-    for games without a start time, which are nobody's predecessor."""
+    for games without a start time, which are nobody's predecessor.
+
+    Windows run per (team, calendar year); the last start time of the
+    team's earlier years comes from a per-(team, year) table, so a team
+    with a long history is spread over many tasks.
+    """
     out = games
     for side in sides:
-        has_ts = F.col("start_ts").isNotNull()
-        w = Window.partitionBy(f"{side}_team_id", has_ts).orderBy(*_order())
+        team = f"{side}_team_id"
         t = F.unix_micros(F.col("start_ts").cast("timestamp"))
-        prev = F.lag(t).over(w)
-        out = out.withColumn(f"{side}_rest_days", F.when(
-            has_ts, F.floor((t - prev) / DAY_MICROS)).cast("bigint"))
+        x = out.withColumn("_bucket", time_bucket())
+        last = (x.where(F.col("start_ts").isNotNull()).groupBy(team, "_bucket")
+                .agg(F.max(t).alias("_last")))
+        carry = last.select(team, "_bucket", F.max("_last").over(_carry_window(side))
+                            .alias("_carry"))
+        # Games without a time form their own bucket, so they are never a
+        # predecessor of a timed game.
+        w = Window.partitionBy(team, "_bucket").orderBy(*_order())
+        prev = F.coalesce(F.lag(t).over(w), F.col("_carry"))
+        out = (x.join(carry, [team, "_bucket"], "left")
+               .withColumn(f"{side}_rest_days", F.when(
+                   F.col("start_ts").isNotNull(), F.floor((t - prev) / DAY_MICROS))
+                   .cast("bigint"))
+               .drop("_bucket", "_carry"))
     return out
 
 
@@ -93,18 +119,61 @@ def streaks(games: DataFrame, sides=SIDES) -> DataFrame:
     return out
 
 
-def scoring_history(games: DataFrame, sides=SIDES) -> DataFrame:
+def _mean_of(values: F.Column) -> F.Column:
+    """Mean of the non-NULL ``p`` fields of an array of structs (NULL if none)."""
+    acc = F.aggregate(values, F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
+                      lambda a, v: F.struct(
+                          (a["s"] + F.coalesce(v["p"], F.lit(0.0))).alias("s"),
+                          (a["n"] + F.when(v["p"].isNotNull(), 1).otherwise(0)).alias("n")))
+    return F.when(acc["n"] > 0, acc["s"] / acc["n"])
+
+
+def scoring_history(games: DataFrame, sides=SIDES, recent=(3, 5)) -> DataFrame:
     """Expanding and last-3 / last-5 scoring across seasons, and the
-    in-season expanding mean (``venue_scoring``), per side."""
+    in-season expanding mean (``venue_scoring``), per side.
+
+    The across-season values run per (team, calendar year) with a carry-in
+    from the team's earlier years: running sums and counts for the
+    expanding mean, and the last few rows for the recent means.  Only a
+    per-(team, year) table of bounded size is windowed by team.
+    """
+    tail = max(recent) - 1
     out = games
     for side in sides:
-        p = F.col(f"{side}_points")
-        out = out.withColumns({
-            f"{side}_historical_scoring": F.avg(p).over(running(side, False)),
-            f"{side}_last3_avg": F.avg(p).over(running(side, False, 3)),
-            f"{side}_last5_avg": F.avg(p).over(running(side, False, 5)),
-            f"{side}_venue_scoring": F.avg(p).over(running(side, True)),
-        })
+        team, p = f"{side}_team_id", F.col(f"{side}_points")
+        x = out.withColumn("_bucket", time_bucket())
+        inner = Window.partitionBy(team, "_bucket").orderBy(*_order())
+        from_end = Window.partitionBy(team, "_bucket").orderBy(
+            F.col("start_ts").desc_nulls_first(), F.col("game_id").desc())
+        per_year = (x.groupBy(team, "_bucket")
+                    .agg(F.sum(p).alias("_ysum"), F.count(p).alias("_ycnt")))
+        tails = (x.withColumn("_k", F.row_number().over(from_end)).where(F.col("_k") <= tail)
+                 .groupBy(team, "_bucket")
+                 .agg(F.array_sort(F.collect_list(F.struct(
+                     (-F.col("_k")).alias("o"), p.alias("p")))).alias("_tail")))
+        cw = _carry_window(side)
+        carry = (per_year.join(tails, [team, "_bucket"], "left")
+                 .select(team, "_bucket",
+                         F.coalesce(F.sum("_ysum").over(cw), F.lit(0.0)).alias("_csum"),
+                         F.coalesce(F.sum("_ycnt").over(cw), F.lit(0)).alias("_ccnt"),
+                         F.flatten(F.collect_list(F.transform(
+                             "_tail", lambda v: F.struct(v["p"].alias("p")))).over(cw))
+                         .alias("_cvals")))
+        x = x.join(carry, [team, "_bucket"], "left")
+        run = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rsum = F.coalesce(F.sum(p).over(run), F.lit(0.0)) + F.col("_csum")
+        rcnt = F.count(p).over(run) + F.col("_ccnt")
+        cols = {f"{side}_historical_scoring": F.when(rcnt > 0, rsum / rcnt)}
+        for n in recent:
+            own = F.collect_list(F.struct(p.alias("p"))).over(inner.rowsBetween(1 - n, 0))
+            need = F.lit(n) - F.size(own)
+            cv = F.coalesce(F.col("_cvals"), F.array().cast("array<struct<p:double>>"))
+            extra = F.when(need <= 0, F.array().cast("array<struct<p:double>>")).when(
+                F.size(cv) <= need, cv).otherwise(F.slice(cv, -need, need))
+            cols[f"{side}_last{n}_avg"] = _mean_of(F.concat(extra, own))
+        x = x.withColumns(cols)
+        out = (x.drop("_bucket", "_csum", "_ccnt", "_cvals")
+               .withColumn(f"{side}_venue_scoring", F.avg(p).over(running(side, True))))
     return out
 
 
