@@ -4,7 +4,8 @@ Fills that need a value over the whole table (a mean or a median) compute a
 one-row aggregate and broadcast it back; group fills aggregate by the group
 key and join back, which Spark broadcasts when the grouped table is small
 and shuffles otherwise.  Forward fills run over a team's series on one side,
-ordered by ``start_ts`` (NULL last) then ``game_id``.
+ordered by ``start_ts`` (NULL last) then ``game_id``, per team and year with
+a carry-in from earlier years.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.exprs import flag, mean_of_present
 from matchframe.operators.games import SIDES, with_side_ratings
 from matchframe.operators.stats import with_scalars
+from matchframe.session import cut_lineage
 
 def series_order():
     """Series order: ``start_ts`` with NULL last, then ``game_id``."""
@@ -81,23 +83,49 @@ def impute_by_group(df: DataFrame, cols, keys) -> DataFrame:
             .drop(*[f"_o_{c}" for c in cols]))
 
 
+def forward_fill(df: DataFrame, key: str, cols) -> DataFrame:
+    """Fill NULLs with the latest earlier non-NULL value of the same ``key``
+    in series order (``start_ts`` NULL last, then ``game_id``).
+
+    Windows run per (key, calendar year of ``start_ts``); the last known
+    value of the key's earlier years comes from a per-(key, year) table, so
+    a key with a very long history is spread over many tasks.
+    """
+    bucket = F.coalesce(F.year("start_ts"), F.lit(9999))
+    x = df.withColumn("_bucket", bucket)
+    order = F.struct(F.col("start_ts").cast("timestamp").alias("t"), F.col("game_id").alias("g"))
+    per_year = x.groupBy(key, "_bucket").agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"_y_{c}") for c in cols])
+    earlier = (Window.partitionBy(key).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_year.select(key, "_bucket", *[
+        F.last(f"_y_{c}", ignorenulls=True).over(earlier).alias(f"_c_{c}") for c in cols])
+    w = (Window.partitionBy(key, "_bucket").orderBy(*series_order())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.join(carry, [key, "_bucket"], "left")
+    x = x.withColumns({c: F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_c_{c}"))
+                       for c in cols})
+    return x.drop("_bucket", *[f"_c_{c}" for c in cols])
+
+
 def impute_ratings(games_with_ratings: DataFrame,
                    bases=("elo", "fpi", "sp_overall", "srs")) -> DataFrame:
     """Per side and rating: the team's last known value on that side, then
     the side-conference mean, then the overall mean; each stage sees the
-    previous stage's output."""
+    previous stage's output.
+
+    The forward-filled table is written once to the checkpoint folder, so
+    the conference and overall means read it instead of repeating the fill.
+    """
     out = games_with_ratings
+    for side in SIDES:
+        out = forward_fill(out, f"{side}_team_id", [f"{side}_{b}" for b in bases])
+    out = cut_lineage(out)
     for side in SIDES:
         conf = f"_{side}_conf"
         out = out.withColumn(conf, F.coalesce(
             F.col(f"{side}_team_info.conference"), F.lit("Unknown")))
-        w = (Window.partitionBy(f"{side}_team_id").orderBy(*series_order())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = out.withColumns({
-            f"{side}_{b}": F.last(f"{side}_{b}", ignorenulls=True).over(w)
-            for b in bases})
-        cm = out.groupBy(conf).agg(*[F.avg(f"{side}_{b}").alias(f"_c_{b}")
-                                     for b in bases])
+        cm = out.groupBy(conf).agg(*[F.avg(f"{side}_{b}").alias(f"_c_{b}") for b in bases])
         out = (out.join(cm, conf, "left")
                .withColumns({f"{side}_{b}": F.coalesce(f"{side}_{b}", f"_c_{b}")
                              for b in bases})
