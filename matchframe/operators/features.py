@@ -61,6 +61,49 @@ def _carry_window(side: str) -> Window:
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
+def series_carry(games: DataFrame, side: str, tail: int = 4) -> DataFrame:
+    """Per (team, calendar year) of one side's series, what earlier years
+    carry in: the last start time (``_carry_t``), the running sum and count
+    of points (``_csum``, ``_ccnt``) and the last ``tail`` rows' points in
+    order (``_cvals``).  The table has one row per team-year."""
+    team, p = f"{side}_team_id", F.col(f"{side}_points")
+    x = games.withColumn("_bucket", time_bucket())
+    t = F.unix_micros(F.col("start_ts").cast("timestamp"))
+    from_end = Window.partitionBy(team, "_bucket").orderBy(
+        F.col("start_ts").desc_nulls_first(), F.col("game_id").desc())
+    k = F.row_number().over(from_end)
+    per_year = (x.withColumn("_k", k).groupBy(team, "_bucket").agg(
+        F.max(t).alias("_ylast"), F.sum(p).alias("_ysum"), F.count(p).alias("_ycnt"),
+        F.array_sort(F.collect_list(F.when(F.col("_k") <= tail, F.struct(
+            (-F.col("_k")).alias("o"), p.alias("p"))))).alias("_tail")))
+    cw = _carry_window(side)
+    return per_year.select(
+        team, "_bucket",
+        F.max("_ylast").over(cw).alias("_carry_t"),
+        F.coalesce(F.sum("_ysum").over(cw), F.lit(0.0)).alias("_csum"),
+        F.coalesce(F.sum("_ycnt").over(cw), F.lit(0)).alias("_ccnt"),
+        F.flatten(F.collect_list(F.transform("_tail", lambda v: F.struct(v["p"].alias("p"))))
+                  .over(cw)).alias("_cvals"))
+
+
+def _with_carry(games: DataFrame, side: str, tail: int = 4) -> DataFrame:
+    x = games.withColumn("_bucket", time_bucket())
+    return x.join(series_carry(games, side, tail), [f"{side}_team_id", "_bucket"], "left")
+
+
+CARRY_COLUMNS = ["_bucket", "_carry_t", "_csum", "_ccnt", "_cvals"]
+
+
+def _rest_from_carry(side: str) -> F.Column:
+    t = F.unix_micros(F.col("start_ts").cast("timestamp"))
+    # Games without a time form their own bucket, so they are never a
+    # predecessor of a timed game.
+    w = Window.partitionBy(f"{side}_team_id", "_bucket").orderBy(*_order())
+    prev = F.coalesce(F.lag(t).over(w), F.col("_carry_t"))
+    return F.when(F.col("start_ts").isNotNull(),
+                  F.floor((t - prev) / DAY_MICROS)).cast("bigint")
+
+
 def rest_days(games: DataFrame, sides=SIDES) -> DataFrame:
     """``<side>_rest_days``: whole days since the previous game of the
     team's series on that side (across seasons); NULL for the first game and
@@ -72,22 +115,8 @@ def rest_days(games: DataFrame, sides=SIDES) -> DataFrame:
     """
     out = games
     for side in sides:
-        team = f"{side}_team_id"
-        t = F.unix_micros(F.col("start_ts").cast("timestamp"))
-        x = out.withColumn("_bucket", time_bucket())
-        last = (x.where(F.col("start_ts").isNotNull()).groupBy(team, "_bucket")
-                .agg(F.max(t).alias("_last")))
-        carry = last.select(team, "_bucket", F.max("_last").over(_carry_window(side))
-                            .alias("_carry"))
-        # Games without a time form their own bucket, so they are never a
-        # predecessor of a timed game.
-        w = Window.partitionBy(team, "_bucket").orderBy(*_order())
-        prev = F.coalesce(F.lag(t).over(w), F.col("_carry"))
-        out = (x.join(carry, [team, "_bucket"], "left")
-               .withColumn(f"{side}_rest_days", F.when(
-                   F.col("start_ts").isNotNull(), F.floor((t - prev) / DAY_MICROS))
-                   .cast("bigint"))
-               .drop("_bucket", "_carry"))
+        out = (_with_carry(out, side).withColumn(f"{side}_rest_days", _rest_from_carry(side))
+               .drop(*CARRY_COLUMNS))
     return out
 
 
@@ -128,6 +157,33 @@ def _mean_of(values: F.Column) -> F.Column:
     return F.when(acc["n"] > 0, acc["s"] / acc["n"])
 
 
+def _mean_of(values: F.Column) -> F.Column:
+    """Mean of the non-NULL ``p`` fields of an array of structs (NULL if none)."""
+    acc = F.aggregate(values, F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
+                      lambda a, v: F.struct(
+                          (a["s"] + F.coalesce(v["p"], F.lit(0.0))).alias("s"),
+                          (a["n"] + F.when(v["p"].isNotNull(), 1).otherwise(0)).alias("n")))
+    return F.when(acc["n"] > 0, acc["s"] / acc["n"])
+
+
+def _history_from_carry(side: str, recent=(3, 5)) -> dict:
+    p = F.col(f"{side}_points")
+    inner = Window.partitionBy(f"{side}_team_id", "_bucket").orderBy(*_order())
+    run = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rsum = F.coalesce(F.sum(p).over(run), F.lit(0.0)) + F.col("_csum")
+    rcnt = F.count(p).over(run) + F.col("_ccnt")
+    cols = {f"{side}_historical_scoring": F.when(rcnt > 0, rsum / rcnt)}
+    empty = F.array().cast("array<struct<p:double>>")
+    for n in recent:
+        own = F.collect_list(F.struct(p.alias("p"))).over(inner.rowsBetween(1 - n, 0))
+        need = F.lit(n) - F.size(own)
+        cv = F.coalesce(F.col("_cvals"), empty)
+        extra = F.when(need <= 0, empty).when(F.size(cv) <= need, cv) \
+            .otherwise(F.slice(cv, -need, need))
+        cols[f"{side}_last{n}_avg"] = _mean_of(F.concat(extra, own))
+    return cols
+
+
 def scoring_history(games: DataFrame, sides=SIDES, recent=(3, 5)) -> DataFrame:
     """Expanding and last-3 / last-5 scoring across seasons, and the
     in-season expanding mean (``venue_scoring``), per side.
@@ -137,43 +193,25 @@ def scoring_history(games: DataFrame, sides=SIDES, recent=(3, 5)) -> DataFrame:
     expanding mean, and the last few rows for the recent means.  Only a
     per-(team, year) table of bounded size is windowed by team.
     """
-    tail = max(recent) - 1
     out = games
     for side in sides:
-        team, p = f"{side}_team_id", F.col(f"{side}_points")
-        x = out.withColumn("_bucket", time_bucket())
-        inner = Window.partitionBy(team, "_bucket").orderBy(*_order())
-        from_end = Window.partitionBy(team, "_bucket").orderBy(
-            F.col("start_ts").desc_nulls_first(), F.col("game_id").desc())
-        per_year = (x.groupBy(team, "_bucket")
-                    .agg(F.sum(p).alias("_ysum"), F.count(p).alias("_ycnt")))
-        tails = (x.withColumn("_k", F.row_number().over(from_end)).where(F.col("_k") <= tail)
-                 .groupBy(team, "_bucket")
-                 .agg(F.array_sort(F.collect_list(F.struct(
-                     (-F.col("_k")).alias("o"), p.alias("p")))).alias("_tail")))
-        cw = _carry_window(side)
-        carry = (per_year.join(tails, [team, "_bucket"], "left")
-                 .select(team, "_bucket",
-                         F.coalesce(F.sum("_ysum").over(cw), F.lit(0.0)).alias("_csum"),
-                         F.coalesce(F.sum("_ycnt").over(cw), F.lit(0)).alias("_ccnt"),
-                         F.flatten(F.collect_list(F.transform(
-                             "_tail", lambda v: F.struct(v["p"].alias("p")))).over(cw))
-                         .alias("_cvals")))
-        x = x.join(carry, [team, "_bucket"], "left")
-        run = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rsum = F.coalesce(F.sum(p).over(run), F.lit(0.0)) + F.col("_csum")
-        rcnt = F.count(p).over(run) + F.col("_ccnt")
-        cols = {f"{side}_historical_scoring": F.when(rcnt > 0, rsum / rcnt)}
-        for n in recent:
-            own = F.collect_list(F.struct(p.alias("p"))).over(inner.rowsBetween(1 - n, 0))
-            need = F.lit(n) - F.size(own)
-            cv = F.coalesce(F.col("_cvals"), F.array().cast("array<struct<p:double>>"))
-            extra = F.when(need <= 0, F.array().cast("array<struct<p:double>>")).when(
-                F.size(cv) <= need, cv).otherwise(F.slice(cv, -need, need))
-            cols[f"{side}_last{n}_avg"] = _mean_of(F.concat(extra, own))
-        x = x.withColumns(cols)
-        out = (x.drop("_bucket", "_csum", "_ccnt", "_cvals")
-               .withColumn(f"{side}_venue_scoring", F.avg(p).over(running(side, True))))
+        out = (_with_carry(out, side, max(recent) - 1)
+               .withColumns(_history_from_carry(side, recent)).drop(*CARRY_COLUMNS)
+               .withColumn(f"{side}_venue_scoring",
+                           F.avg(f"{side}_points").over(running(side, True))))
+    return out
+
+
+def across_seasons(games: DataFrame, sides=SIDES) -> DataFrame:
+    """``rest_days`` and ``scoring_history`` together, sharing one
+    per-(team, year) carry table and one join per side."""
+    out = games
+    for side in sides:
+        out = (_with_carry(out, side)
+               .withColumn(f"{side}_rest_days", _rest_from_carry(side))
+               .withColumns(_history_from_carry(side)).drop(*CARRY_COLUMNS)
+               .withColumn(f"{side}_venue_scoring",
+                           F.avg(f"{side}_points").over(running(side, True))))
     return out
 
 

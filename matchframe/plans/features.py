@@ -356,9 +356,7 @@ def feature_table(games: DataFrame, lines: DataFrame, weather: DataFrame,
     narrow = base.select(*[c for c in SERIES_COLUMNS if c in base.columns])
     out = narrow
     for side in SIDES:
-        # The team-only window first: its partitioning serves the rest.
-        out = ft.scoring_history(out, sides=(side,))
-        out = ft.rest_days(out, sides=(side,))
+        out = ft.across_seasons(out, sides=(side,))
         out = ft.streaks(out, sides=(side,))
         out = ft.momentum(out, sides=(side,))
         out = ft.win_quality(out, sides=(side,))
