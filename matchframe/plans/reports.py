@@ -260,6 +260,32 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.correlation_matrix(current(spark, data_dir))
 
 
+def _correlation_sql():
+    cols = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in st.GAME_MEASURES)
+    names = ", ".join(f"('{c}')" for c in st.GAME_MEASURES)
+    return f"""
+WITH {CURRENT_GAMES_CTE},
+l AS (SELECT game_id, column_name, v FROM (UNPIVOT (SELECT game_id, {cols} FROM cg)
+      ON {", ".join(st.GAME_MEASURES)} INTO NAME column_name VALUE v) WHERE v IS NOT NULL),
+c AS (SELECT a.column_name AS col_a, b.column_name AS col_b, count(*) AS n,
+             CASE WHEN count(*) >= 2 AND var_pop(a.v) > 0 AND var_pop(b.v) > 0
+                  THEN corr(a.v, b.v) END AS r
+      FROM l a JOIN l b USING (game_id) GROUP BY 1, 2),
+names AS (SELECT * FROM (VALUES {names}) t(name))
+SELECT x.name AS col_a, y.name AS col_b, coalesce(c.n, 0) AS n, c.r
+FROM names x CROSS JOIN names y LEFT JOIN c ON c.col_a = x.name AND c.col_b = y.name"""
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+
+TOP_CORRELATIONS_SQL = f"""
+WITH m AS ({CORRELATION_MATRIX_SQL})
+SELECT col_a AS target, CAST(rank AS INT) AS rank, col_b AS column_name, r FROM (
+  SELECT *, row_number() OVER (PARTITION BY col_a ORDER BY r DESC, col_b) AS rank
+  FROM m WHERE col_a IN ('home_points', 'away_points') AND r IS NOT NULL)
+WHERE rank <= 10"""
+
+
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten columns most positively correlated with each side's points."""
     return st.top_correlations(st.correlation_matrix(current(spark, data_dir)))

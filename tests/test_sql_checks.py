@@ -16,7 +16,7 @@ CHECKED = [
     (reports, ["deduped_conference_performance", "conference_performance", "league_overview",
                "team_catalog", "scoring_summary", "describe_columns", "season_summary",
                "weekly_trends", "points_histogram", "box_stats", "betting_errors",
-               "weather_impact"]),
+               "weather_impact", "correlation_matrix", "top_correlations"]),
     (cleaning, ["ingest_game_feed", "dedupe_games", "coerce_line_values", "flatten_team_info",
                 "side_means", "presence_flags", "impute_global", "impute_by_group",
                 "impute_ratings", "attach_game_facts", "attach_ratings", "rolling_metrics",
