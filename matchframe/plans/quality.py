@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from matchframe.operators import games as g
 from matchframe.operators import quality as q
 from matchframe.plans.base import (CURRENT_GAMES_CTE, GAME_LINES_CTE,
-                                   RATINGS_CTE, WEATHER_CTE, current, tables)
+                                   RATINGS_CTE, WEATHER_CTE, current,
+                                   sql_decimal, tables)
 from matchframe.sources.tables import Tables
 
 AUDITED = ["games", "betting_lines", "game_weather", "team_ratings", "team_metrics"]
@@ -122,6 +123,72 @@ def validate_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.validate_games(current(spark, data_dir))
 
 
+def _validate_sql():
+    from pyspark.sql import types as T
+    from matchframe.sources.tables import GAMES
+    parts = []
+    for f in GAMES.fields:
+        floating = isinstance(f.dataType, T.DoubleType)
+        miss = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if floating else "")
+        parts.append(f"SELECT 'null' AS rule, '{f.name}' AS column_name, "
+                     f"count(*) FILTER (WHERE {miss}) AS n FROM cg")
+        if floating:
+            parts.append(f"SELECT 'infinite', '{f.name}', count(*) FILTER (WHERE isinf({f.name})) "
+                         f"FROM cg")
+    for c in ("home_points", "away_points"):
+        parts.append(f"SELECT 'score_range', '{c}', count(*) FILTER (WHERE {c} < 0 OR {c} > 100) "
+                     f"FROM cg")
+    for c in ("home_postgame_win_prob", "away_postgame_win_prob"):
+        parts.append(f"SELECT 'rate_range', '{c}', count(*) FILTER (WHERE {c} < 0 OR {c} > 1) "
+                     f"FROM cg")
+    body = "\nUNION ALL ".join(parts)
+    return f"WITH {CURRENT_GAMES_CTE}\nSELECT * FROM ({body}) WHERE n > 0"
+
+
+VALIDATE_GAMES_SQL = _validate_sql()
+
+
+def _completeness_sql():
+    from pyspark.sql import types as T
+    from matchframe.sources.tables import SCHEMAS
+    parts = []
+    for name in AUDITED:
+        for f in SCHEMAS[name].fields:
+            miss = f"{f.name} IS NULL"
+            if isinstance(f.dataType, T.DoubleType):
+                miss += f" OR isnan({f.name})"
+            if name == "betting_lines" and f.name in ("spread", "over_under"):
+                miss += f" OR {sql_decimal(f.name)} IS NULL"
+            parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE {miss}) AS missing, count(*) AS n FROM {name}")
+    body = "\nUNION ALL ".join(parts)
+    return (f"SELECT table_name, column_name, missing, 100.0 * missing / n AS missing_pct, "
+            f"100 - 100.0 * missing / n AS complete_pct FROM ({body}) "
+            f"ORDER BY missing_pct DESC, table_name, column_name")
+
+
+COMPLETENESS_SQL = _completeness_sql()
+
+
+def _profile_sql():
+    from matchframe.operators.quality import _kind
+    from matchframe.sources.tables import SCHEMAS
+    parts = []
+    for name in AUDITED + ["teams"]:
+        fields = SCHEMAS[name].fields
+        kinds = [_kind(f.dataType) for f in fields]
+        flat = ", ".join(f.name for f, k in zip(fields, kinds) if k != "nested")
+        counts = ", ".join(f"{kinds.count(k)} AS {k}_columns"
+                           for k in ("numeric", "string", "boolean", "timestamp", "nested"))
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS rows, {len(fields)} AS columns, "
+                     f"{counts}, count(*) - (SELECT count(*) FROM (SELECT DISTINCT {flat} "
+                     f"FROM {name})) AS repeated_rows FROM {name}")
+    return "\nUNION ALL ".join(parts)
+
+
+TABLE_PROFILE_SQL = _profile_sql()
+
+
 def problem_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games that lack a score or any season Elo / FPI rating."""
     t = tables(spark, data_dir)

@@ -26,7 +26,8 @@ CHECKED = [
                 "win_quality", "schedule_strength", "conference_strength", "season_period",
                 "expected_scoring"]),
     (quality, ["feed_audit", "season_coverage", "duplicate_games", "quality_score",
-               "problem_rows", "iqr_outliers"]),
+               "problem_rows", "iqr_outliers", "validate_games", "completeness",
+               "table_profile"]),
     (matchups, ["team_form", "h2h_factor"]),
     (forecasting, ["expand_scenarios", "upsell_forecast"]),
     (feedback, ["extract_palettes"]),
