@@ -137,6 +137,33 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_id", "split", *md.FEATURES)
 
 
+FEATURED_SPLIT_CTE = f"""{SPLIT_CTE}, f AS ({PREGAME_FEATURES_SQL}),
+t AS (SELECT sp.game_id, sp.split, sp.home_points, sp.away_points, sp.margin,
+             f.* EXCLUDE (game_id) FROM sp JOIN f USING (game_id))"""
+
+MEDIAN_IMPUTE_SQL = f"""
+WITH {FEATURED_SPLIT_CTE},
+m AS (SELECT {", ".join(f"quantile_cont({c}, 0.5) AS m_{c}" for c in md.FEATURES)}
+      FROM t WHERE split = 'train')
+SELECT game_id, split, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in md.FEATURES)}
+FROM t, m"""
+
+_MEDIAN_DEFAULTS = ["home_rest_days", "away_rest_days", "week", "temperature", "wind_speed",
+                    "humidity", "precipitation"]
+
+INFERENCE_DEFAULTS_SQL = f"""
+WITH {FEATURED_SPLIT_CTE},
+tr AS (SELECT * FROM t WHERE split = 'train'),
+e AS (SELECT home_elo AS v FROM tr UNION ALL SELECT away_elo FROM tr)
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS name, coalesce((SELECT quantile_cont({c}, 0.5) FROM tr), "
+    f"{md.FALLBACK_DEFAULTS[c]}) AS value" for c in _MEDIAN_DEFAULTS)}
+UNION ALL SELECT 'elo', coalesce((SELECT quantile_cont(v, 0.5) FROM e), {md.FALLBACK_DEFAULTS['elo']})
+UNION ALL SELECT 'home_score_mean', (SELECT avg(home_points) FROM tr)
+UNION ALL SELECT 'away_score_mean', (SELECT avg(away_points) FROM tr)
+UNION ALL SELECT 'margin_mean', (SELECT avg(margin) FROM tr)"""
+
+
 def inference_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaults for scoring matchups, learned from the training seasons."""
     s = split_games(spark, data_dir)
@@ -254,6 +281,22 @@ def prediction_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.prediction_sanity(_preds(spark, data_dir))
 
 
+def _sanity_sql():
+    cols = {("home", "predicted"): "(pt + pm) / 2", ("away", "predicted"): "(pt - pm) / 2",
+            ("home", "actual"): "home_points", ("away", "actual"): "away_points"}
+    parts = []
+    for (side, kind), e in cols.items():
+        home = cols[("home", kind)]
+        away = cols[("away", kind)]
+        parts.append(f"SELECT '{side}' AS side, '{kind}' AS kind, avg({e}) AS mean, "
+                     f"min({e}) AS min, max({e}) AS max, avg({home}) - avg({away}) AS home_advantage, "
+                     f"count(*) FILTER (WHERE {e} < 0 OR {e} > 100) AS out_of_range FROM p")
+    return f"WITH {PREDS_CTE}\n" + "\nUNION ALL ".join(parts)
+
+
+PREDICTION_SANITY_SQL = _sanity_sql()
+
+
 def score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host and visitor score ranges for each test game."""
     return md.score_intervals(md.interval_bounds(split_games(spark, data_dir)))

@@ -34,7 +34,8 @@ CHECKED = [
     (learning, ["fit_q_tables", "greedy_policy", "episode_metrics", "convergence"]),
     (modeling, ["pregame_features", "game_targets", "temporal_split", "encode_labels",
                 "baseline_errors", "regression_metrics", "outcome_metrics", "spread_metrics",
-                "score_intervals"]),
+                "score_intervals", "median_impute", "inference_defaults",
+                "prediction_sanity"]),
 ]
 CASES = [(m, n) for m, names in CHECKED for n in names]
 
