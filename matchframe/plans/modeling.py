@@ -316,6 +316,41 @@ SELECT game_id, round(greatest((t_lo + m_lo) / 2, 0), 1) AS home_low,
 FROM bnd"""
 
 
+def _importances_sql(target):
+    cols = ", ".join(md.FEATURES)
+    return f"""imp AS (
+  SELECT feature, coalesce(CASE WHEN count(*) >= 2 AND var_pop(v) > 0 AND var_pop(y) > 0
+                                THEN abs(corr(v, y)) END, 0.0) AS importance
+  FROM (SELECT * FROM (UNPIVOT (SELECT {target} AS y, {cols} FROM t WHERE split = 'train')
+        ON {cols} INTO NAME feature VALUE v)) WHERE v IS NOT NULL AND y IS NOT NULL
+  GROUP BY feature),
+allf AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in md.FEATURES)}) x(feature)),
+imps AS (SELECT allf.feature, coalesce(imp.importance, 0.0) AS importance
+         FROM allf LEFT JOIN imp USING (feature))"""
+
+
+TOP_IMPORTANCES_SQL = f"""
+WITH {FEATURED_SPLIT_CTE}, {_importances_sql('margin')},
+lab AS (SELECT * FROM (VALUES {", ".join(f"('{c}', '{lab}')" for c, lab in
+                                          zip(md.FEATURES, md.FEATURE_LABELS))}) x(feature, label)),
+top AS (SELECT *, CAST(row_number() OVER (ORDER BY importance DESC, feature) AS INT) AS rank
+        FROM imps QUALIFY rank <= 6)
+SELECT rank, feature, label, importance,
+  round(importance / CASE WHEN (SELECT sum(importance) FROM top) = 0 THEN 1
+                          ELSE (SELECT sum(importance) FROM top) END, 4) AS share
+FROM top JOIN lab USING (feature)"""
+
+IMPORTANCE_GROUPS_SQL = f"""
+WITH {FEATURED_SPLIT_CTE}, {_importances_sql('margin')},
+kw AS (SELECT * FROM (VALUES {", ".join(f"('{g}', '{k}')" for g, ks in md.IMPORTANCE_GROUPS.items()
+                                         for k in ks)}) x(feature_group, keyword)),
+hits AS (SELECT DISTINCT feature_group, feature, importance FROM imps JOIN kw
+         ON contains(lower(feature), keyword))
+SELECT g.feature_group, count(h.feature) AS features, coalesce(sum(h.importance), 0.0) AS importance
+FROM (SELECT DISTINCT feature_group FROM kw) g LEFT JOIN hits h USING (feature_group)
+GROUP BY g.feature_group"""
+
+
 def _train_importances(spark, data_dir, target):
     s = split_games(spark, data_dir)
     return md.correlation_importances(s.where(F.col("split") == "train"), target)
