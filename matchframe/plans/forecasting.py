@@ -93,6 +93,64 @@ SELECT initiative_id, best AS best_case,
 FROM v"""
 
 
+def _model_sql(model: str) -> str:
+    """DuckDB statement for one model's forecast: missing fields count 0 in
+    best and worst and make the expected case and metrics NULL."""
+    fields = fc.MODEL_FIELDS[model]
+
+    def formulas(v):
+        if model == "internal":
+            gain = f"(1 - 1.0 / (1 + {v('velocity_increase')} / 100))"
+            cost = f"({v('annual_hours')} * {v('avg_salary')})"
+            return {"value": f"{cost} * {gain} - {v('tool_cost')}",
+                    "current_annual_cost": cost, "tool_cost": v("tool_cost"),
+                    "efficiency_gain_percent": f"100 * {gain}", "annual_savings": f"{cost} * {gain}",
+                    "velocity_improvement": v("velocity_increase"),
+                    "hours_saved": f"{v('annual_hours')} * {gain}"}
+        if model == "market":
+            avail = f"({v('customers')} * (1 - {v('competition')} / 100))"
+            pot = f"({avail} * {v('rate')} / 100)"
+            return {"value": f"{pot} * {v('value')} - {v('costs')}", "available_market": avail,
+                    "potential_customers": pot, "gross_revenue": f"{pot} * {v('value')}",
+                    "initial_costs": v("costs"),
+                    "effective_penetration": f"{v('rate')} * (1 - {v('competition')} / 100)",
+                    "market_share_remaining": f"100 - {v('competition')}"}
+        d = f"({v('target_nps')} - {v('current_nps')})"
+        direct = f"({d} * {v('revenue_impact')})"
+        cut = f"(({d} / 10) * 0.2)"
+        ret = f"(({v('current_churn')} / 100) * {cut} * {direct})"
+        return {"value": f"{direct} + {ret} - {v('initiative_cost')}", "nps_improvement": d,
+                "direct_revenue_impact": direct, "churn_improvement_percentage": f"100 * {cut}",
+                "retention_revenue": ret, "total_revenue_impact": f"{direct} + {ret}",
+                "initiative_cost": v("initiative_cost")}
+
+    pivots = ", ".join(f"max(value) FILTER (WHERE scenario = '{sc}' AND field = '{f}') AS {sc[0]}_{f}"
+                       for sc in ("best", "expected", "worst") for f in fields)
+    best = formulas(lambda f: f"coalesce(b_{f}, 0)")
+    worst = formulas(lambda f: f"coalesce(w_{f}, 0)")
+    exp = formulas(lambda f: f"e_{f}")
+    err = " OR ".join(f"e_{f} IS NULL" for f in fields)
+    metrics = ", ".join(f"CASE WHEN NOT err THEN {e} END AS {m}" for m, e in exp.items()
+                        if m != "value")
+    return f"""
+WITH s AS ({EXPAND_SCENARIOS_SQL}),
+w AS (SELECT initiative_id, {pivots} FROM s WHERE model = '{model}' GROUP BY initiative_id),
+c AS (SELECT initiative_id, max(confidence) AS conf FROM (
+    SELECT *, row_number() OVER (PARTITION BY initiative_id, field) AS rn FROM initiative_inputs)
+  WHERE rn = 1 GROUP BY initiative_id),
+v AS (SELECT w.*, coalesce(c.conf, 5) AS confidence, {best['value']} AS best,
+             {worst['value']} AS worst, ({err}) AS err
+      FROM w LEFT JOIN c USING (initiative_id))
+SELECT initiative_id, best AS best_case, CASE WHEN NOT err THEN {exp['value']} END AS expected_case,
+  worst AS worst_case, abs(best - worst) / 2 AS error_margin, confidence, err AS error, {metrics}
+FROM v"""
+
+
+INTERNAL_FORECAST_SQL = _model_sql("internal")
+MARKET_FORECAST_SQL = _model_sql("market")
+SATISFACTION_FORECAST_SQL = _model_sql("satisfaction")
+
+
 def forecast_initiatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every initiative's best, expected and worst return under its model,
     with invalid initiatives kept as flagged rows."""

@@ -29,7 +29,8 @@ CHECKED = [
                "problem_rows", "iqr_outliers", "validate_games", "completeness",
                "table_profile"]),
     (matchups, ["team_form", "h2h_factor"]),
-    (forecasting, ["expand_scenarios", "upsell_forecast"]),
+    (forecasting, ["expand_scenarios", "upsell_forecast", "internal_forecast", "market_forecast",
+                   "satisfaction_forecast"]),
     (feedback, ["extract_palettes"]),
     (learning, ["fit_q_tables", "greedy_policy", "episode_metrics", "convergence"]),
     (modeling, ["pregame_features", "game_targets", "temporal_split", "encode_labels",
