@@ -151,6 +151,63 @@ MARKET_FORECAST_SQL = _model_sql("market")
 SATISFACTION_FORECAST_SQL = _model_sql("satisfaction")
 
 
+def _in(values):
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+_OTHER = sorted(set(fc.ALL_FIELDS) - set(fc.PERCENT_FIELDS) - set(fc.NPS_FIELDS))
+
+VALIDATE_INITIATIVES_SQL = f"""
+WITH x AS (SELECT * EXCLUDE (model, rn), lower(trim(model)) AS model FROM (
+    SELECT *, row_number() OVER (PARTITION BY initiative_id, field) AS rn FROM initiative_inputs)
+  WHERE rn = 1),
+m AS (SELECT initiative_id, any_value(model) AS model FROM x GROUP BY 1),
+req AS (SELECT * FROM (VALUES {", ".join(f"('{m}', '{f}')" for m, fs in fc.MODEL_FIELDS.items()
+                                          for f in fs)}) t(model, field)),
+ex AS (SELECT initiative_id, field,
+              CASE WHEN max_value IS NULL THEN min_value ELSE (min_value + max_value) / 2 END AS e
+       FROM x)
+SELECT initiative_id, field, 'not_a_number' AS rule FROM x WHERE min_value IS NULL
+UNION ALL SELECT initiative_id, field, 'min_above_max' FROM x WHERE min_value > max_value
+UNION ALL SELECT initiative_id, field, 'percent_range' FROM x
+  WHERE field IN {_in(fc.PERCENT_FIELDS)} AND (min_value < 0 OR min_value > 100
+        OR max_value < 0 OR max_value > 100)
+UNION ALL SELECT initiative_id, field, 'nps_range' FROM x
+  WHERE field IN {_in(fc.NPS_FIELDS)} AND (min_value < -100 OR min_value > 100
+        OR max_value < -100 OR max_value > 100)
+UNION ALL SELECT initiative_id, field, 'negative_amount' FROM x
+  WHERE field NOT IN {_in(fc.PERCENT_FIELDS + fc.NPS_FIELDS)} AND (min_value < 0 OR max_value < 0)
+UNION ALL SELECT initiative_id, NULL, 'unknown_model' FROM m
+  WHERE model NOT IN {_in(fc.MODEL_FIELDS)}
+UNION ALL SELECT DISTINCT initiative_id, NULL, 'confidence_range' FROM x
+  WHERE confidence < 0 OR confidence > 10
+UNION ALL SELECT m.initiative_id, req.field, 'missing_field' FROM m JOIN req USING (model)
+  WHERE NOT EXISTS (SELECT 1 FROM x WHERE x.initiative_id = m.initiative_id AND x.field = req.field)
+UNION ALL SELECT m.initiative_id, NULL, 'target_not_above_current' FROM m
+  JOIN ex t ON t.initiative_id = m.initiative_id AND t.field = 'target_nps'
+  JOIN ex c ON c.initiative_id = m.initiative_id AND c.field = 'current_nps'
+  WHERE m.model = 'satisfaction' AND t.e <= c.e"""
+
+FORECAST_INITIATIVES_SQL = f"""
+WITH bad AS (SELECT DISTINCT initiative_id FROM ({VALIDATE_INITIATIVES_SQL})),
+x AS (SELECT * EXCLUDE (model, rn), lower(trim(model)) AS model FROM (
+    SELECT *, row_number() OVER (PARTITION BY initiative_id, field) AS rn FROM initiative_inputs)
+  WHERE rn = 1),
+base AS (SELECT initiative_id, any_value(model) AS model, coalesce(max(confidence), 5) AS confidence
+         FROM x GROUP BY 1),
+cases AS ({" UNION ALL ".join(
+    f"SELECT initiative_id, best_case, expected_case, worst_case, error_margin FROM ({sql})"
+    for sql in (UPSELL_FORECAST_SQL, INTERNAL_FORECAST_SQL, MARKET_FORECAST_SQL,
+                SATISFACTION_FORECAST_SQL))})
+SELECT b.initiative_id, b.model, v AS valid,
+  CASE WHEN v THEN best_case END AS best_case, CASE WHEN v THEN expected_case END AS expected_case,
+  CASE WHEN v THEN worst_case END AS worst_case, CASE WHEN v THEN error_margin END AS error_margin,
+  b.confidence
+FROM (SELECT base.*, bad.initiative_id IS NULL AND base.model IN {_in(fc.MODEL_FIELDS)} AS v
+      FROM base LEFT JOIN bad USING (initiative_id)) b
+LEFT JOIN cases USING (initiative_id)"""
+
+
 def forecast_initiatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every initiative's best, expected and worst return under its model,
     with invalid initiatives kept as flagged rows."""
@@ -187,3 +244,19 @@ def write_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
         f"{out_dir}/growth_curves")
     forecast_report(spark, data_dir).write.mode("overwrite").parquet(
         f"{out_dir}/report")
+
+
+CONFIDENCE_RANGES_SQL = f"""
+SELECT initiative_id, expected_case AS base, confidence,
+  expected_case * (1 + 0.02 * confidence + 0.05 * (10 - confidence)) AS best,
+  expected_case * (1 - 0.03 * (10 - confidence) - 0.05 * (10 - confidence)) AS worst,
+  expected_case * 0.05 * (10 - confidence) AS margin, 10 * confidence AS "interval"
+FROM ({FORECAST_INITIATIVES_SQL}) WHERE valid"""
+
+
+GROWTH_CURVES_SQL = f"""
+SELECT initiative_id, scenario, CAST(3 * i AS INT) AS month,
+  c * CASE WHEN model = 'market' THEN 1 / (1 + exp(-1.5 * (i - 2))) ELSE i / 4.0 END AS value
+FROM (SELECT initiative_id, model, unnest(['best', 'expected', 'worst']) AS scenario,
+             unnest([best_case, expected_case, worst_case]) AS c FROM ({FORECAST_INITIATIVES_SQL}) WHERE valid),
+     range(5) t(i)"""

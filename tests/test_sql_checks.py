@@ -30,7 +30,8 @@ CHECKED = [
                "table_profile"]),
     (matchups, ["team_form", "h2h_factor"]),
     (forecasting, ["expand_scenarios", "upsell_forecast", "internal_forecast", "market_forecast",
-                   "satisfaction_forecast"]),
+                   "satisfaction_forecast", "validate_initiatives", "forecast_initiatives",
+                   "confidence_ranges", "growth_curves"]),
     (feedback, ["extract_palettes"]),
     (learning, ["fit_q_tables", "greedy_policy", "episode_metrics", "convergence"]),
     (modeling, ["pregame_features", "game_targets", "temporal_split", "encode_labels",
