@@ -316,17 +316,23 @@ SELECT game_id, round(greatest((t_lo + m_lo) / 2, 0), 1) AS home_low,
 FROM bnd"""
 
 
-def _importances_sql(target):
+def _importances_sql(target, name="imps"):
+    """CTEs ending in ``name``: |Pearson r| of each feature with ``target``
+    over training rows where both are present, 0 when undefined."""
     cols = ", ".join(md.FEATURES)
-    return f"""imp AS (
+    return f"""{name}_raw AS (
   SELECT feature, coalesce(CASE WHEN count(*) >= 2 AND var_pop(v) > 0 AND var_pop(y) > 0
                                 THEN abs(corr(v, y)) END, 0.0) AS importance
   FROM (SELECT * FROM (UNPIVOT (SELECT {target} AS y, {cols} FROM t WHERE split = 'train')
         ON {cols} INTO NAME feature VALUE v)) WHERE v IS NOT NULL AND y IS NOT NULL
   GROUP BY feature),
-allf AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in md.FEATURES)}) x(feature)),
-imps AS (SELECT allf.feature, coalesce(imp.importance, 0.0) AS importance
-         FROM allf LEFT JOIN imp USING (feature))"""
+{name}_all AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in md.FEATURES)}) x(feature)),
+{name} AS (SELECT a.feature, coalesce(r.importance, 0.0) AS importance
+           FROM {name}_all a LEFT JOIN {name}_raw r USING (feature))"""
+
+
+def _keyword_values():
+    return ", ".join(f"('{g}', '{k}')" for g, ks in md.IMPORTANCE_GROUPS.items() for k in ks)
 
 
 TOP_IMPORTANCES_SQL = f"""
@@ -342,8 +348,7 @@ FROM top JOIN lab USING (feature)"""
 
 IMPORTANCE_GROUPS_SQL = f"""
 WITH {FEATURED_SPLIT_CTE}, {_importances_sql('margin')},
-kw AS (SELECT * FROM (VALUES {", ".join(f"('{g}', '{k}')" for g, ks in md.IMPORTANCE_GROUPS.items()
-                                         for k in ks)}) x(feature_group, keyword)),
+kw AS (SELECT * FROM (VALUES {_keyword_values()}) x(feature_group, keyword)),
 hits AS (SELECT DISTINCT feature_group, feature, importance FROM imps JOIN kw
          ON contains(lower(feature), keyword))
 SELECT g.feature_group, count(h.feature) AS features, coalesce(sum(h.importance), 0.0) AS importance
@@ -351,6 +356,32 @@ FROM (SELECT DISTINCT feature_group FROM kw) g LEFT JOIN hits h USING (feature_g
 GROUP BY g.feature_group"""
 
 
+def _groups_sql(imps):
+    return (f"SELECT g.feature_group, coalesce(sum(h.importance), 0.0) AS importance "
+            f"FROM (SELECT DISTINCT feature_group FROM kw) g LEFT JOIN ("
+            f"SELECT DISTINCT feature_group, feature, importance FROM {imps} JOIN kw "
+            f"ON contains(lower(feature), keyword)) h USING (feature_group) GROUP BY 1")
+
+
+def _top10_sql(imps, col):
+    return (f"SELECT feature AS name, importance AS {col} FROM {imps} "
+            f"QUALIFY row_number() OVER (ORDER BY importance DESC, feature) <= 10")
+
+
+COMPARE_IMPORTANCES_SQL = f"""
+WITH {FEATURED_SPLIT_CTE}, {_importances_sql('home_points', 'ih')},
+{_importances_sql('away_points', 'ia')},
+kw AS (SELECT * FROM (VALUES {_keyword_values()}) x(feature_group, keyword)),
+grp AS (SELECT 'group' AS kind, h.feature_group AS name, h.importance AS home, a.importance AS away
+        FROM ({_groups_sql('ih')}) h JOIN ({_groups_sql('ia')}) a USING (feature_group)),
+feat AS (SELECT 'feature' AS kind, coalesce(h.name, a.name) AS name, coalesce(h.home, 0.0) AS home,
+             coalesce(a.away, 0.0) AS away
+      FROM ({_top10_sql('ih', 'home')}) h FULL JOIN ({_top10_sql('ia', 'away')}) a USING (name))
+SELECT kind, name, home, away, home - away AS difference
+FROM (SELECT * FROM grp UNION ALL SELECT * FROM feat)
+ORDER BY abs(home - away) DESC, kind, name"""
+
+
 def _train_importances(spark, data_dir, target):
     s = split_games(spark, data_dir)
     return md.correlation_importances(s.where(F.col("split") == "train"), target)
@@ -368,8 +399,9 @@ def importance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-points against away-points importance by group and feature."""
-    return md.compare_importances(_train_importances(spark, data_dir, "home_points"),
-                                  _train_importances(spark, data_dir, "away_points"))
+    train = split_games(spark, data_dir).where(F.col("split") == "train")
+    return md.compare_importances(md.correlation_importances(train, "home_points"),
+                                  md.correlation_importances(train, "away_points"))
 
 
 # --- jobs that fit models -------------------------------------------------

@@ -37,7 +37,8 @@ CHECKED = [
     (modeling, ["pregame_features", "game_targets", "temporal_split", "encode_labels",
                 "baseline_errors", "regression_metrics", "outcome_metrics", "spread_metrics",
                 "score_intervals", "median_impute", "inference_defaults",
-                "prediction_sanity", "top_importances", "importance_groups"]),
+                "prediction_sanity", "top_importances", "importance_groups",
+                "compare_importances"]),
 ]
 CASES = [(m, n) for m, names in CHECKED for n in names]
 
