@@ -148,3 +148,63 @@ def test_grading_sources(spark, root):
             assert r.content_coverage in (0.85, 0.75, 0.65)
     ok = fb.build_prompts(t["posts"], t["rubric"]).where("status = 'ok'").count()
     assert len(rows) == ok
+
+
+def regex_scores(metric_text):
+    out = {}
+    for n in NAMES:
+        m = re.search(rf"{n.replace('_', ' ')}[^:]*:\s*(\d+\.?\d*)", metric_text, re.IGNORECASE)
+        v = float(m.group(1)) if m else 0.0
+        out[n] = v / 100 if v > 1 else v
+    return out
+
+
+def metric_lines(reply):
+    lines, started = [], False
+    for raw in (reply or "").split("\n"):
+        line = raw.strip()
+        if not line or any(line.startswith(h) for h, _ in HEADERS):
+            continue
+        if line.startswith("METRICS:"):
+            started = True
+            continue
+        if started:
+            lines.append(line)
+    return " ".join(lines)
+
+
+def test_grading_matches_plain_rules(spark, root):
+    d = f"{root}/sf0.01"
+    t = {n: read_table(spark, d, n) for n in ("posts", "rubric", "replies")}
+    got = {r.post_id: r for r in fb.grade_feedback(fb.build_prompts(t["posts"], t["rubric"]),
+                                                   t["replies"]).collect()}
+    rubric = {(r.week, r.discussion) for r in t["rubric"].collect()}
+    latest = {}
+    for r in t["replies"].where("kind = 'feedback' AND post_id IS NOT NULL").collect():
+        key = (r.received_ts, r.reply_id)
+        if r.post_id not in latest or key > latest[r.post_id][0]:
+            latest[r.post_id] = (key, r.reply)
+    for p in t["posts"].collect():
+        if not p.post.strip() or (p.week, p.discussion) not in rubric:
+            assert p.post_id not in got
+            continue
+        row = got[p.post_id]
+        if p.post_id not in latest:
+            want, source = dict(zip(NAMES, (0.75, 0.70, 0.75))), "default"
+            sec = {"positive": "", "development": "", "connections": ""}
+        else:
+            reply = latest[p.post_id][1]
+            sec = sections(reply)
+            want, source = scores(reply, "lenient"), "parsed"
+            if all(v == 0 for v in want.values()):
+                want, source = regex_scores(metric_lines(reply)), "regex"
+            if all(v == 0 for v in want.values()):
+                lp, ld, lc = (len(sec[k]) for k in ("positive", "development", "connections"))
+                vals = ((.85, .80, .75) if lp > 100 and ld > 100 and lc > 50 else
+                        (.75, .70, .65) if lp > 50 and ld > 50 else (.65, .60, .55))
+                want, source = dict(zip(NAMES, vals)), "length"
+        assert row.score_source == source, p.post_id
+        for n in NAMES:
+            assert row[n] == pytest.approx(want[n]), (p.post_id, n)
+        assert (row.positive, row.development, row.connections) == \
+            (sec["positive"], sec["development"], sec["connections"])
