@@ -51,9 +51,14 @@ def text_blocks(column: pa.Array, block_bytes: int = 2 << 20
 
 def word_spans(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and end byte of each word; no word runs across a break."""
+    return runs(~((data == 32) | ((data >= 9) & (data <= 13))), breaks)
+
+
+def runs(inside: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end position of each run of True; a break ends a run."""
+    data = inside
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     cut = np.zeros(len(data) + 1, bool)
     cut[breaks] = True
     before = np.concatenate(([False], inside[:-1])) & ~cut[:-1]
