@@ -168,25 +168,25 @@ def group_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Returns one row per input row: doc_id, group_id (smallest doc_id of the
     group), group_size, kept (true for one row of each group, of the smallest
     doc_id) and text_hash.  Exact copies always share a group, at any number.
-    Texts without words (also NULL) stay alone and are kept.  Rows without
-    doc_id come last in their group.
+    Texts without words, also NULL ones, are copies of each other.  Rows
+    without doc_id come last in their group.
     """
     signed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         _sign, "doc_id long, text_hash long, shingles long, key_a long, key_b long, bands array<long>")
     signed = cut_lineage(signed.withColumn("row", F.monotonically_increasing_id()))
     first = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
-    classes = signed.where("shingles > 0").groupBy("key_a", "key_b").agg(F.min(first).alias("first")).select(
+    classes = signed.groupBy("key_a", "key_b").agg(F.min(first).alias("first")).select(
         "key_a", "key_b", F.col("first.row").alias("node"))
     classes = cut_lineage(classes)
     nodes = signed.join(classes.select("node"), F.col("row") == F.col("node")).select(
         "node", "doc_id", "shingles", "key_a", "bands")
     components = near_duplicate_links(nodes, docs, similarity)
-    rows = signed.drop("bands", "shingles").join(classes, ["key_a", "key_b"], "left")
+    rows = signed.drop("bands", "shingles").join(classes, ["key_a", "key_b"])
     if components is not None:
         rows = rows.join(components, "node", "left")
     else:
         rows = rows.withColumn("component", F.lit(None).cast("long"))
-    rows = cut_lineage(rows.select("doc_id", "text_hash", "row", F.coalesce("component", "node", "row").alias("group")))
+    rows = cut_lineage(rows.select("doc_id", "text_hash", "row", F.coalesce("component", "node").alias("group")))
     groups = rows.groupBy("group").agg(F.count("*").alias("group_size"), F.min(first).alias("first"))
     return rows.join(groups, "group").select(
         "doc_id", F.col("first.doc_id").alias("group_id"), "group_size",
