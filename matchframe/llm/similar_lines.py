@@ -2,8 +2,8 @@
 
 A line is the set of its words.  The words are ordered by rarity in the whole
 corpus, so two lines of the wanted Jaccard similarity must share a word among
-the first few of each.  Length and position of the shared word rule out most
-pairs; the rest are compared in full.  Of two similar lines the later one goes.
+the first few of each.  Length, position of the shared word and a small bit map
+of each set rule out most pairs; the rest are compared in full.  Of two similar lines the later one goes.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from matchframe.llm.near_duplicates import overlapping
 from matchframe.session import cut_lineage
 
 SIMILARITY = 0.8
-RARITY_SLOTS = 1 << 16
+RARITY_SLOTS = 1 << 20
 FILTER_BITS = 1 << 25  # 4 MB; if it fills up, more lines are read again than needed
+SMALL_BUCKET = 1000
 LINE = ("doc_id", "text_hash", "line")
 
 
@@ -53,8 +54,19 @@ def set_keys(first: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[0], keys[1]
 
 
+def set_sketches(first: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
+    """128 bits per line, as two columns; each word sets one of them."""
+    if len(first) < 2:
+        return [np.zeros(0, np.int64)] * 2
+    bits = hashes >> np.uint64(20)
+    one = np.uint64(1) << (bits & np.uint64(63))
+    halves = (bits >> np.uint64(6) & np.uint64(1)) == 0
+    return [np.bitwise_or.reduceat(np.where(half, one, np.uint64(0)), first[:-1]).view(np.int64)
+            for half in (halves, ~halves)]
+
+
 def word_rarity(docs: DataFrame) -> np.ndarray:
-    """In how many lines words occur, over all texts, by a 16-bit hash.
+    """In how many lines words occur, over all texts, by a 20-bit hash.
 
     The table has a fixed size.  Words that share a slot count together,
     which can only make the join slower.
@@ -82,7 +94,7 @@ def prefixes(first: np.ndarray, hashes: np.ndarray, rarity: np.ndarray, similari
     """
     sizes = np.diff(first)
     line = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((hashes, rarity[(hashes % np.uint64(RARITY_SLOTS)).astype(np.int64)], line))
+    order = np.lexsort((hashes, rarity[(hashes % np.uint64(len(rarity))).astype(np.int64)], line))
     length = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
     # A partner differs by a word at least: n of n + 1 words in common.
     length[sizes / (sizes + 1) < similarity - 1e-9] = 0
@@ -96,12 +108,14 @@ def _read_lines(rarity: np.ndarray, similarity: float):
             for begin, end, data, offsets in text_blocks(batch.column("text")):
                 text, number, first, hashes = line_sets(data, offsets)
                 key_a, key_b = set_keys(first, hashes)
+                sketch = set_sketches(first, hashes)
                 starts, words = prefixes(first, hashes, rarity, similarity)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[begin:end].take(pa.array(text)),
                     "text_hash": batch.column("text_hash")[begin:end].take(pa.array(text)),
                     "line": pa.array(number, pa.int32()), "words": pa.array(np.diff(first), pa.int32()),
                     "key_a": pa.array(key_a), "key_b": pa.array(key_b),
+                    "bits_a": pa.array(sketch[0]), "bits_b": pa.array(sketch[1]),
                     "prefix": pa.ListArray.from_arrays(starts.astype(np.int32), pa.array((words >> np.uint64(32)).astype(np.uint32).view(np.int32)))})
 
     return run
@@ -141,11 +155,31 @@ def _word_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(similarity: float) -> Column:
-    """Length and position filters on two lines that share a prefix word."""
+    """Length, position and bit map filters on lines that share a prefix word.
+
+    Each word that only one of the lines has changes one bit at most, so the
+    differing bits are a lower bound on such words.
+    """
     small, large = F.least("l.words", "m.words"), F.greatest("l.words", "m.words")
     rest = F.least(F.col("l.words") - F.col("l.place"), F.col("m.words") - F.col("m.place"))
     needed = similarity / (1 + similarity) * (F.col("l.words") + F.col("m.words"))
-    return (small >= similarity * large - 1e-9) & (rest + F.least("l.place", "m.place") >= needed - 1e-9)
+    differ = sum(F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"m.{b}"))) for b in ("bits_a", "bits_b"))
+    return ((small >= similarity * large - 1e-9) & (rest + F.least("l.place", "m.place") >= needed - 1e-9)
+            & (differ <= F.col("l.words") + F.col("m.words") - 2 * needed + 1e-9))
+
+
+def small_bucket_pairs(rows: DataFrame, wanted: Column, most: int = SMALL_BUCKET) -> tuple[DataFrame, DataFrame]:
+    """All wanted pairs of buckets of up to ``most`` rows, and the rows of larger ones.
+
+    Everything reads one shuffle of the rows by bucket.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "bucket")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("members"))
+    small = rows.join(sizes.where(F.col("members").between(2, most)).select("bucket"), "bucket", "left_semi")
+    pairs = small.alias("l").join(rows.alias("m"), "bucket").where((F.col("l.node") < F.col("m.node")) & wanted)
+    large = rows.join(sizes.where(F.col("members") > most).select("bucket"), "bucket", "left_semi")
+    return pairs.select(F.col("l.node").alias("a"), F.col("m.node").alias("b")).distinct(), large
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -155,23 +189,29 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     text hash and number.  Lines without words never match.  Equal rows with
     the same doc_id are one document.
 
-    Equal word sets are settled by grouping.  For the others, each round lets
-    some lines of a bucket meet all its others; a line that is already out
-    needs no further partner.
+    Equal word sets are settled by grouping.  The others meet in buckets, one
+    per word.  Small buckets are compared in full at once.  In large ones each
+    round lets some lines meet all others, and a bucket is done when its lines
+    are out or compared.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = cut_lineage(texts.mapInArrow(
         _read_lines(word_rarity(docs), similarity),
-        "doc_id long, text_hash long, line int, words int, key_a long, key_b long, prefix array<int>")
+        "doc_id long, text_hash long, line int, words int, key_a long, key_b long, bits_a long, "
+        "bits_b long, prefix array<int>")
         .withColumn("row", F.monotonically_increasing_id()))
     order = F.struct(F.col("doc_id").isNull().alias("last"), *LINE)
     classes = cut_lineage(lines.groupBy("key_a", "key_b").agg(F.min(F.struct(order.alias("at"), "row")).alias("first")).select(
         "key_a", "key_b", F.col("first.row").alias("node"), F.col("first.at").alias("at")))
     rows = lines.join(classes.select("node"), F.col("row") == F.col("node")).select(
-        "node", "words", F.posexplode("prefix").alias("place", "bucket"))
-    out, leaders, turn = None, 8, 0
+        "node", "words", "bits_a", "bits_b", F.posexplode("prefix").alias("place", "bucket"))
+    out, leaders, turn = None, 1, 0
     while True:
-        pairs, rows = leader_pairs(rows, leaders, turn, _may_be_similar(similarity))
+        if turn:
+            pairs, rows = leader_pairs(rows, leaders, turn, _may_be_similar(similarity))
+        else:
+            pairs, rows = small_bucket_pairs(rows, _may_be_similar(similarity))
+            rows = cut_lineage(rows)
         pairs = cut_lineage(pairs)
         if pairs.isEmpty() and rows.isEmpty():
             break
