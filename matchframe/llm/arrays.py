@@ -28,7 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def text_blocks(column: pa.Array, block_bytes: int = 2 << 20
+def text_blocks(column: pa.Array, block_bytes: int = 1 << 20
                 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows of about ``block_bytes``.
 

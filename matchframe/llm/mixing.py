@@ -145,4 +145,4 @@ def repeat_by_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Data
     names = docs.columns
     copies = copies.withColumnRenamed("doc_id", "mix_doc_id")
     return docs.join(copies, docs["doc_id"].eqNullSafe(copies["mix_doc_id"])).select(
-        *(docs[n] for n in names), F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy")).select(*names)
+        *(docs[n] for n in names), F.explode(F.sequence(F.lit(1), copies["mix_copies"])).alias("mix_copy")).select(*names)

@@ -94,7 +94,7 @@ def _sums(values: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
 
 def _sign(batches):
     for batch in batches:
-        for first, end, data, offsets in text_blocks(batch.column("text"), 4 << 20):
+        for first, end, data, offsets in text_blocks(batch.column("text"), 2 << 20):
             text, hashes, nth, items = shingle_items(data, offsets)
             n, new = end - first, np.flatnonzero(nth == 0)
             weights = np.diff(np.append(new, len(nth)))
@@ -109,7 +109,7 @@ def _sign(batches):
 
 def _items(batches):
     for batch in batches:
-        for first, end, data, offsets in text_blocks(batch.column("text"), 4 << 20):
+        for first, end, data, offsets in text_blocks(batch.column("text"), 2 << 20):
             text, _, _, items = shingle_items(data, offsets)
             n = end - first
             yield pa.RecordBatch.from_pydict({
@@ -142,6 +142,7 @@ def near_duplicate_links(nodes: DataFrame, docs: DataFrame, similarity: float =
     rows = cut_lineage(rows.join(shared, "bucket").withColumn("label", F.col("node")))
     wanted = nodes.join(rows.select("node").distinct(), "node", "left_semi").select(
         "node", F.col("doc_id").alias("node_doc"), "key_a")
+    docs = docs.select("doc_id", "text")
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["node_doc"])).select("node", "key_a", "text")
     sets = cut_lineage(texts.mapInArrow(_items, "node long, key_a long, found long, items array<long>")
                        .where("found = key_a").dropDuplicates(["node"]).select("node", "items"))

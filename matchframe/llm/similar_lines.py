@@ -171,15 +171,15 @@ def _may_be_similar(similarity: float) -> Column:
 def small_bucket_pairs(rows: DataFrame, wanted: Column, most: int = SMALL_BUCKET) -> tuple[DataFrame, DataFrame]:
     """All wanted pairs of buckets of up to ``most`` rows, and the rows of larger ones.
 
-    Everything reads one shuffle of the rows by bucket.
+    The wide rows are shuffled once, by bucket; large buckets are found from
+    their counts before that.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(tasks, "bucket")
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("members"))
-    small = rows.join(sizes.where(F.col("members").between(2, most)).select("bucket"), "bucket", "left_semi")
-    pairs = small.alias("l").join(rows.alias("m"), "bucket").where((F.col("l.node") < F.col("m.node")) & wanted)
-    large = rows.join(sizes.where(F.col("members") > most).select("bucket"), "bucket", "left_semi")
-    return pairs.select(F.col("l.node").alias("a"), F.col("m.node").alias("b")).distinct(), large
+    large = cut_lineage(rows.groupBy("bucket").count().where(F.col("count") > most).select("bucket"))
+    small = rows.join(large, "bucket", "left_anti").repartition(tasks, "bucket")
+    pairs = small.alias("l").join(small.alias("m"), "bucket").where((F.col("l.node") < F.col("m.node")) & wanted)
+    return (pairs.select(F.col("l.node").alias("a"), F.col("m.node").alias("b")).distinct(),
+            rows.join(large, "bucket", "left_semi"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -30,9 +30,9 @@ from pyspark.sql import types as T
 # The split pattern of byte-level BPE vocabularies.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CHUNK_START = re.compile(r" (?=\S)")
-CACHED_CHUNKS = 800_000
-CACHED_PIECES = 200_000
-CACHED_ARCS = 4_000_000
+CACHED_CHUNKS = 300_000
+CACHED_PIECES = 100_000
+CACHED_ARCS = 1_000_000
 
 
 def byte_characters() -> dict[str, int]:

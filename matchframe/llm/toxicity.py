@@ -23,10 +23,10 @@ from matchframe.llm.arrays import mix, owners, runs, span_hashes, text_blocks
 WINDOW, STRIDE = 16, 8
 HIDDEN, INPUT = 8, 8
 WORD_ROWS, GROUP_ROWS = 1 << 14, 1 << 12
-SAMPLE_ROWS, SAMPLE_CHARS = 5000, 20_000
+SAMPLE_ROWS, SAMPLE_CHARS = 3000, 20_000
 TELLING = 2.0  # a word in six toxic texts and no clean one
 DECAY = {"word": 0.3, "group": 0.3}  # keeps chance words of few texts small
-BATCH_WINDOWS = 1 << 14
+BATCH_WINDOWS = 1 << 12
 
 
 @dataclass
@@ -298,14 +298,16 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
                     max_chars: int = SAMPLE_CHARS) -> tuple[pa.Array, np.ndarray]:
     """Texts and labels of at most ``rows`` labelled documents.
 
-    The sample keeps the shares of both labels.  Documents of over
-    ``max_chars`` characters and held-out ones are not used, so its size has
-    a bound.
+    They are the first by a hash of doc_id, so both labels keep their shares.
+    Texts of over ``max_chars`` characters and held-out rows are not used.
+    The chosen ids are few enough to broadcast, so no text is shuffled.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(
-        F.max("toxic").alias("label"))
-    usable = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars)).join(known, "doc_id")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).select("text", "label").toArrow()
+        F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    usable = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
+    # A doc_id may be on several rows; the last limit keeps the bound.
+    sample = usable.join(F.broadcast(known), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(
+        rows).select("text", "label").toArrow()
     text = pa.chunked_array(sample.column("text").chunks, pa.string()).combine_chunks()
     return text, sample.column("label").to_numpy().astype(np.float32)
 
