@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +73,7 @@ class EliasFano:
         return high << self.low_bits | low @ (1 << np.arange(self.low_bits))
 
 
-@lru_cache(maxsize=2)
-def _library_cache(path: str) -> ChunkCache:
+def library_cache(path: str) -> ChunkCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
     from tokenizers import Tokenizer
 
@@ -111,7 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
                         ("low", pa.binary()), ("high", pa.binary()), ("ids", pa.binary())])
 
     def blocks(batches):
-        cache, shard = _library_cache(SparkFiles.get(name)), TaskContext.get().partitionId()
+        cache, shard = library_cache(SparkFiles.get(name)), TaskContext.get().partitionId()
         doc_ids, parts, size, number = [], [], 0, 0
         for batch in batches:
             texts = [x or "" for x in batch.column(1).to_pylist()]

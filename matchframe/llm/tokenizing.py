@@ -212,7 +212,7 @@ class ChunkCache:
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_automaton(path: str) -> TokenAutomaton:
     """Compile the automaton of a ``tokenizers`` file; once per process."""
     with open(path, encoding="utf-8") as file:
@@ -221,9 +221,11 @@ def load_automaton(path: str) -> TokenAutomaton:
     return TokenAutomaton(spec["model"]["vocab"], spec["model"]["merges"], special)
 
 
-@lru_cache(maxsize=2)
-def _cache(path: str) -> ChunkCache:
+def automaton_cache(path: str) -> ChunkCache:
+    """A new cache, dropped with its task, so that idle workers hold little."""
     automaton = load_automaton(path)
+    automaton.pieces.clear()
+    automaton.arcs.clear()
     return ChunkCache(lambda chunks: [automaton.encode_chunk(c) for c in chunks])
 
 
@@ -244,7 +246,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -
     schema = T.StructType([*docs.schema.fields, T.StructField("token_ids", T.BinaryType())])
 
     def run(batches):
-        cache = _cache(SparkFiles.get(name))
+        cache = automaton_cache(SparkFiles.get(name))
         for batch in batches:
             texts = [x or "" for x in batch.column(text).to_pylist()]
             ids = pa.array(cache.encode(texts), pa.binary())
@@ -270,7 +272,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         path = SparkFiles.get(name)
-        cache, labels = _cache(path), load_automaton(path).labels
+        cache, labels = automaton_cache(path), load_automaton(path).labels
         for batch in batches:
             counts, codes, texts = [], [], []
             for ids in cache.encode([x or "" for x in batch.column(1).to_pylist()]):
