@@ -101,5 +101,7 @@ def to_flag(c) -> Column:
     """Text flag as 0/1: true/false in any case, else the truncated number,
     else 0."""
     s = F.lower(strip(c))
+    number = to_number(c)
+    whole = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
     return (F.when(s == "true", 1).when(s == "false", 0)
-            .otherwise(F.coalesce(F.floor(to_number(c)).cast("int"), F.lit(0))))
+            .otherwise(F.coalesce(whole.cast("int"), F.lit(0))))

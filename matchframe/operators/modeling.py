@@ -72,8 +72,10 @@ def game_targets(games: DataFrame) -> DataFrame:
 
 def temporal_split(targets: DataFrame, test_season: int | None = None) -> DataFrame:
     """``split`` = 'test' for the test season (default the latest), 'train'
-    for earlier seasons; later seasons are dropped."""
+    for earlier seasons; later seasons are dropped.  No test game is an error."""
     if test_season is None:
+        if targets.where(F.col("season").isNotNull()).isEmpty():
+            raise ValueError("no scored games to split")
         ts = targets.agg(F.max("season").alias("_test"))
         x = with_scalars(targets, ts)
     else:

@@ -21,7 +21,7 @@ from matchframe.operators.stats import with_scalars
 # Column-name rules, first match wins: substrings and the fill they select.
 FILL_RULES = [
     (("rolling", "elo", "fpi", "sp", "srs"), "ffill_bfill"),
-    (("days_rest",), 7.0),
+    (("days_rest", "rest_days"), 7.0),
     (("streak", "h2h", "win", "momentum", "quality", "sos"), 0.0),
     (("historical", "venue"), "mean"),
 ]

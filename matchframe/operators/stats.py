@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.functions.exprs import flag
+from matchframe.functions.exprs import flag, pearson
 
 # Numeric top-level game columns that are measures rather than ids.
 GAME_MEASURES = [
@@ -274,43 +274,27 @@ def betting_errors(games_with_lines: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols=tuple(GAME_MEASURES)) -> DataFrame:
     """Pearson r and pair count for every ordered column pair.
 
-    Each row is exploded into one entry per unordered column pair where
-    both values are present, and a grouped aggregation keyed by the pair
-    sums the count, the values, their squares and their product.  Values
-    are centred on the column mean first, which keeps the sums accurate.
-    Partial aggregation leaves one row per pair and task before the
-    shuffle.  r is NULL with fewer than two rows or zero variance.
+    One aggregation computes all unordered pairs; its single row is then
+    unfolded.  r is NULL with fewer than two common rows or when a column is
+    constant on them.
     """
     cols = list(cols)
     x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    means = x.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)])
-    z = with_scalars(x, means).select(*[
-        (F.col(c) - F.coalesce(F.col(f"_m{i}"), F.lit(0.0))).alias(f"z{i}")
-        for i, c in enumerate(cols)])
-    pairs = [F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                      F.col(f"z{i}").alias("a"), F.col(f"z{j}").alias("b"))
-             for i in range(len(cols)) for j in range(i, len(cols))]
-    long = z.select(F.inline(F.array(*pairs))).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    sums = long.groupBy("col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("a").alias("sa"), F.sum("b").alias("sb"),
-        F.sum(F.col("a") * F.col("a")).alias("saa"),
-        F.sum(F.col("b") * F.col("b")).alias("sbb"),
-        F.sum(F.col("a") * F.col("b")).alias("sab"))
-    n = F.col("n")
-    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
-    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
-    r = (F.when(F.col("col_a") == F.col("col_b"), F.when((n >= 2) & (sxx > 0), F.lit(1.0)))
-         .when((n >= 2) & (sxx > 0) & (syy > 0),
-               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))))
-    found = sums.select("col_a", "col_b", n.cast("bigint").alias("n"), r.alias("r"))
-    # Pairs with no common rows still get a row, with n = 0 and r NULL.
-    grid = df.sparkSession.createDataFrame(
-        [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))],
-        "col_a string, col_b string")
-    half = (grid.join(found, ["col_a", "col_b"], "left")
-            .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint")))
+    names = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+
+    def varies(a, b):
+        # Exact, where rounding can leave a sum of squares just above 0.
+        common = F.when(F.col(b).isNotNull(), F.col(a))
+        return F.min(common) < F.max(common)
+
+    found = x.agg(*[F.struct(F.regr_count(F.col(a), F.col(b)).alias("n"), F.when(
+        varies(a, b) & varies(b, a), pearson(a, b)).alias("r"))
+                    .alias(f"p{k}") for k, (a, b) in enumerate(names)])
+    half = found.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"p{k}.n").cast("bigint").alias("n"),
+                 F.when(F.col(f"p{k}.r").isNotNull(), F.lit(1.0) if a == b else F.greatest(
+                     F.lit(-1.0), F.least(F.lit(1.0), F.col(f"p{k}.r")))).alias("r"))
+        for k, (a, b) in enumerate(names)])))
     mirror = half.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
     return half.unionByName(mirror)

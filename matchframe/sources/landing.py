@@ -66,6 +66,15 @@ def merge_games(new_rows: DataFrame, landed: DataFrame | None) -> DataFrame:
     return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_new")
 
 
+def _merge(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Add ``df`` to a landed table; new rows replace landed ones of their key."""
+    spark = df.sparkSession
+    if _exists(spark, path):
+        landed = spark.read.parquet(path)
+        df = cut_lineage(df.unionByName(landed.join(df.select(*keys), keys, "left_anti")))
+    _write(df, path)
+
+
 def land_feed(spark: SparkSession, source_dir: str, dest_dir: str) -> None:
     """Clean the feed tables in ``source_dir`` and land them in ``dest_dir``."""
     src = {n: read_table(spark, source_dir, n) for n in
@@ -91,13 +100,13 @@ def land_feed(spark: SparkSession, source_dir: str, dest_dir: str) -> None:
         src["betting_lines"].select("line_id", "provider", "spread_open", "over_under_open",
                                     "moneyline_home", "moneyline_away"), "line_id")
     known = spark.read.parquet(games_path).select("game_id")
-    _write(lines.join(known, "game_id", "left_semi"), os.path.join(dest_dir, "betting_lines"))
-    _write(lines.join(known, "game_id", "left_anti"),
-           os.path.join(dest_dir, "quarantine", "betting_lines"))
-    _write(g.weather_once(src["game_weather"]), os.path.join(dest_dir, "game_weather"))
-    _write(g.ratings_once(src["team_ratings"]), os.path.join(dest_dir, "team_ratings"))
-    _write(src["team_metrics"].dropDuplicates(["team_id", "year", "seq"]),
-           os.path.join(dest_dir, "team_metrics"))
+    _merge(lines.join(known, "game_id", "left_semi"), os.path.join(dest_dir, "betting_lines"), ["line_id"])
+    _merge(lines.join(known, "game_id", "left_anti"),
+           os.path.join(dest_dir, "quarantine", "betting_lines"), ["line_id"])
+    _merge(g.weather_once(src["game_weather"]), os.path.join(dest_dir, "game_weather"), ["game_id"])
+    _merge(g.ratings_once(src["team_ratings"]), os.path.join(dest_dir, "team_ratings"), ["team_id", "year"])
+    _merge(src["team_metrics"].dropDuplicates(["team_id", "year", "seq"]),
+           os.path.join(dest_dir, "team_metrics"), ["team_id", "year", "seq"])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",

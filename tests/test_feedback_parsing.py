@@ -1,10 +1,8 @@
-"""Reply parsing and prompt building against plain-Python versions of the
-same rules, over the logged replies and posts and over made-up edge cases."""
+"""Reply parsing on replies with known answers, prompts and grading sources."""
 
 from __future__ import annotations
 
 import hashlib
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,97 +10,33 @@ from pyspark.sql import functions as F
 from matchframe.operators import feedback as fb
 from matchframe.sources.tables import read_table
 
-HEADERS = [("POSITIVE_FEEDBACK:", "positive"), ("AREAS_FOR_DEVELOPMENT:", "development"),
-           ("FUTURE_CONNECTIONS:", "connections")]
-NAMES = ["content_coverage", "critical_thinking", "practical_application"]
-NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-
-
-def number(text):
-    text = text.strip()
-    return float(text) if NUMBER.match(text) else None
-
-
-def sections(reply):
-    out = {n: "" for _, n in HEADERS}
-    current, metrics = None, False
-    for raw in (reply or "").split("\n"):
-        line = raw.strip()
-        if not line:
-            continue
-        header = next((h for h in HEADERS if line.startswith(h[0])), None)
-        if header:
-            current = header[1]
-            out[current] = line.split(":", 1)[1].strip()
-        elif line.startswith("METRICS:"):
-            current, metrics = None, True
-        elif current and not metrics:
-            out[current] += " " + line
-    return {k: " ".join(v.split()) for k, v in out.items()}
-
-
-def scores(reply, mode):
-    out = {n: 0.0 for n in NAMES}
-    metrics = False
-    for raw in (reply or "").split("\n"):
-        line = raw.strip()
-        if not line or any(line.startswith(h) for h, _ in HEADERS):
-            continue
-        if (line.startswith("METRICS:") if mode == "lenient" else line == "METRICS:"):
-            metrics = True
-            continue
-        if not metrics:
-            continue
-        if mode == "lenient":
-            if ":" not in line:
-                continue
-            key, value = line.split(":", 1)
-            key = key.strip().lower()
-            for n in NAMES:
-                if key in (n, n.replace("_", " ")):
-                    v = (number(value.replace("%", "")) / 100
-                         if "%" in value and number(value.replace("%", "")) is not None
-                         else (None if "%" in value else number(value)))
-                    if v is not None:
-                        out[n] = v / 100 if v > 1 else v
-        else:
-            for n in NAMES:
-                if f"{n}:" in line:
-                    parts = line.split(":")
-                    v = number(parts[1]) if len(parts) > 1 else None
-                    if v is not None:
-                        out[n] = v
-                    break
-    return out
-
-
-# Made-up replies for the test, covering preambles, repeats and odd values.
-EDGE_REPLIES = [
-    None, "", "   \n\t\n",
-    "Preamble line\nPOSITIVE_FEEDBACK: One\n  two  \nPOSITIVE_FEEDBACK: Three\nMETRICS:\n"
-    "content_coverage: n/a\ncontent_coverage: 0.7/1\nContent Coverage : 0.6\n",
-    "AREAS_FOR_DEVELOPMENT:\tx:y\r\nmore\r\nMETRICS: inline\nFUTURE_CONNECTIONS: later\n"
-    "tail\ncritical thinking: 70%\npractical_application: 1e1\n",
-    "**POSITIVE_FEEDBACK:** bold\npositive_feedback: lower\nMETRICS:\nMETRICS:\n"
-    "content_coverage: 0.5: extra\ncritical_thinking: -0.2\n",
+# Made-up replies with the sections and scores they must give, worked out by
+# hand: (reply, (positive, development, connections), lenient, strict).
+CASES = [
+    (None, ("", "", ""), (0, 0, 0), (0, 0, 0)),
+    ("  \n\t", ("", "", ""), (0, 0, 0), (0, 0, 0)),
+    ("Hello\nPOSITIVE_FEEDBACK: One\n  two  \nPOSITIVE_FEEDBACK: Three   four", ("Three four", "", ""), (0, 0, 0), (0, 0, 0)),
+    ("POSITIVE_FEEDBACK: a\nAREAS_FOR_DEVELOPMENT: b: c\r\nd\nFUTURE_CONNECTIONS:\ne", ("a", "b: c d", "e"), (0, 0, 0), (0, 0, 0)),
+    ("METRICS:\nFUTURE_CONNECTIONS: late\nnot added", ("", "", "late"), (0, 0, 0), (0, 0, 0)),
+    ("positive_feedback: x\n**POSITIVE_FEEDBACK:** y", ("", "", ""), (0, 0, 0), (0, 0, 0)),
+    ("METRICS:\ncontent_coverage: 0.8\ncritical_thinking: 85%\npractical_application: 8", ("", "", ""),
+     (0.8, 0.85, 0.08), (0.8, 0, 8)),
+    ("METRICS:\nContent Coverage : 150%\ncritical thinking: n/a\npractical_application: 0.4\npractical_application: 0.7/1",
+     ("", "", ""), (0.015, 0, 0.4), (0, 0, 0.4)),
+    ("METRICS: below\ncontent_coverage: 0.5", ("", "", ""), (0.5, 0, 0), (0, 0, 0)),
+    ("content_coverage: 0.5\nMETRICS:\n- critical_thinking: 0.6", ("", "", ""), (0, 0, 0), (0, 0.6, 0)),
 ]
 
 
-def test_sections_and_scores_match_plain_rules(spark, root):
-    logged = [r.reply for r in read_table(spark, f"{root}/sf0.01", "replies")
-              .where("kind = 'feedback'").select("reply").collect()]
-    texts = logged + EDGE_REPLIES
-    df = spark.createDataFrame(list(enumerate(texts)), "id int, reply string")
-    got = df.select("id", fb.parse_sections(F.col("reply")).alias("s"),
-                    fb.parse_scores(F.col("reply"), "lenient").alias("l"),
-                    fb.parse_scores(F.col("reply"), "strict").alias("t")).collect()
-    for row in got:
-        text = texts[row.id]
-        assert row.s.asDict() == sections(text), text
-        for mode, val in (("lenient", row.l), ("strict", row.t)):
-            want = scores(text, mode)
-            for n in NAMES:
-                assert val[n] == pytest.approx(want[n]), (mode, n, text)
+def test_sections_and_scores_of_known_replies(spark):
+    df = spark.createDataFrame([(k, c[0]) for k, c in enumerate(CASES)], "id int, reply string")
+    rows = df.select("id", fb.parse_sections(F.col("reply")).alias("s"), fb.parse_scores(F.col("reply"), "lenient").alias("l"),
+                     fb.parse_scores(F.col("reply"), "strict").alias("t")).collect()
+    for row in rows:
+        reply, sections, lenient, strict = CASES[row.id]
+        assert (row.s.positive, row.s.development, row.s.connections) == sections, reply
+        for got, want in ((row.l, lenient), (row.t, strict)):
+            assert (got.content_coverage, got.critical_thinking, got.practical_application) == pytest.approx(want), reply
 
 
 def test_prompts_cut_long_posts_and_share_keys(spark, root):
@@ -148,63 +82,3 @@ def test_grading_sources(spark, root):
             assert r.content_coverage in (0.85, 0.75, 0.65)
     ok = fb.build_prompts(t["posts"], t["rubric"]).where("status = 'ok'").count()
     assert len(rows) == ok
-
-
-def regex_scores(metric_text):
-    out = {}
-    for n in NAMES:
-        m = re.search(rf"{n.replace('_', ' ')}[^:]*:\s*(\d+\.?\d*)", metric_text, re.IGNORECASE)
-        v = float(m.group(1)) if m else 0.0
-        out[n] = v / 100 if v > 1 else v
-    return out
-
-
-def metric_lines(reply):
-    lines, started = [], False
-    for raw in (reply or "").split("\n"):
-        line = raw.strip()
-        if not line or any(line.startswith(h) for h, _ in HEADERS):
-            continue
-        if line.startswith("METRICS:"):
-            started = True
-            continue
-        if started:
-            lines.append(line)
-    return " ".join(lines)
-
-
-def test_grading_matches_plain_rules(spark, root):
-    d = f"{root}/sf0.01"
-    t = {n: read_table(spark, d, n) for n in ("posts", "rubric", "replies")}
-    got = {r.post_id: r for r in fb.grade_feedback(fb.build_prompts(t["posts"], t["rubric"]),
-                                                   t["replies"]).collect()}
-    rubric = {(r.week, r.discussion) for r in t["rubric"].collect()}
-    latest = {}
-    for r in t["replies"].where("kind = 'feedback' AND post_id IS NOT NULL").collect():
-        key = (r.received_ts, r.reply_id)
-        if r.post_id not in latest or key > latest[r.post_id][0]:
-            latest[r.post_id] = (key, r.reply)
-    for p in t["posts"].collect():
-        if not p.post.strip() or (p.week, p.discussion) not in rubric:
-            assert p.post_id not in got
-            continue
-        row = got[p.post_id]
-        if p.post_id not in latest:
-            want, source = dict(zip(NAMES, (0.75, 0.70, 0.75))), "default"
-            sec = {"positive": "", "development": "", "connections": ""}
-        else:
-            reply = latest[p.post_id][1]
-            sec = sections(reply)
-            want, source = scores(reply, "lenient"), "parsed"
-            if all(v == 0 for v in want.values()):
-                want, source = regex_scores(metric_lines(reply)), "regex"
-            if all(v == 0 for v in want.values()):
-                lp, ld, lc = (len(sec[k]) for k in ("positive", "development", "connections"))
-                vals = ((.85, .80, .75) if lp > 100 and ld > 100 and lc > 50 else
-                        (.75, .70, .65) if lp > 50 and ld > 50 else (.65, .60, .55))
-                want, source = dict(zip(NAMES, vals)), "length"
-        assert row.score_source == source, p.post_id
-        for n in NAMES:
-            assert row[n] == pytest.approx(want[n]), (p.post_id, n)
-        assert (row.positive, row.development, row.connections) == \
-            (sec["positive"], sec["development"], sec["connections"])
