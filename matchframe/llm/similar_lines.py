@@ -22,7 +22,9 @@ SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 20
 FILTER_BITS = 1 << 25  # 4 MB; if it fills up, more lines are read again than needed
 SMALL_BUCKET = 1000
+FIRST_PLACES = 2
 LINE = ("doc_id", "text_hash", "line")
+SKETCH = ("bits_a", "bits_b", "bits_c", "bits_d")
 
 
 def line_sets(data: np.ndarray, offsets: np.ndarray):
@@ -55,14 +57,14 @@ def set_keys(first: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def set_sketches(first: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
-    """128 bits per line, as two columns; each word sets one of them."""
+    """256 bits per line, as four columns; each word sets one of them."""
     if len(first) < 2:
-        return [np.zeros(0, np.int64)] * 2
+        return [np.zeros(0, np.int64)] * len(SKETCH)
     bits = hashes >> np.uint64(20)
     one = np.uint64(1) << (bits & np.uint64(63))
-    halves = (bits >> np.uint64(6) & np.uint64(1)) == 0
-    return [np.bitwise_or.reduceat(np.where(half, one, np.uint64(0)), first[:-1]).view(np.int64)
-            for half in (halves, ~halves)]
+    column = (bits >> np.uint64(6)) % np.uint64(len(SKETCH))
+    return [np.bitwise_or.reduceat(np.where(column == k, one, np.uint64(0)), first[:-1]).view(np.int64)
+            for k in range(len(SKETCH))]
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
@@ -90,16 +92,18 @@ def prefixes(first: np.ndarray, hashes: np.ndarray, rarity: np.ndarray, similari
              ) -> tuple[np.ndarray, np.ndarray]:
     """The rarest words of each line that a similar line must share one of.
 
-    Lines of so few words that only equal sets are similar have none.
+    Lines of so few words that only equal sets are similar have none.  Words
+    that no other line has are left out.
     """
     sizes = np.diff(first)
     line = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((hashes, rarity[(hashes % np.uint64(len(rarity))).astype(np.int64)], line))
+    found = rarity[(hashes % np.uint64(len(rarity))).astype(np.int64)]
+    order = np.lexsort((hashes, found, line))
     length = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
     # A partner differs by a word at least: n of n + 1 words in common.
     length[sizes / (sizes + 1) < similarity - 1e-9] = 0
-    keep = np.arange(len(line)) - first[:-1][line] < length[line]
-    return np.concatenate(([0], np.cumsum(length))), hashes[order][keep]
+    keep = (np.arange(len(line)) - first[:-1][line] < length[line]) & (found[order] > 1)
+    return np.concatenate(([0], np.cumsum(np.bincount(line[keep], minlength=len(sizes))))), hashes[order][keep]
 
 
 def _read_lines(rarity: np.ndarray, similarity: float):
@@ -115,7 +119,7 @@ def _read_lines(rarity: np.ndarray, similarity: float):
                     "text_hash": batch.column("text_hash")[begin:end].take(pa.array(text)),
                     "line": pa.array(number, pa.int32()), "words": pa.array(np.diff(first), pa.int32()),
                     "key_a": pa.array(key_a), "key_b": pa.array(key_b),
-                    "bits_a": pa.array(sketch[0]), "bits_b": pa.array(sketch[1]),
+                    **{name: pa.array(bits) for name, bits in zip(SKETCH, sketch, strict=True)},
                     "prefix": pa.ListArray.from_arrays(starts.astype(np.int32), pa.array((words >> np.uint64(32)).astype(np.uint32).view(np.int32)))})
 
     return run
@@ -163,7 +167,7 @@ def _may_be_similar(similarity: float) -> Column:
     small, large = F.least("l.words", "m.words"), F.greatest("l.words", "m.words")
     rest = F.least(F.col("l.words") - F.col("l.place"), F.col("m.words") - F.col("m.place"))
     needed = similarity / (1 + similarity) * (F.col("l.words") + F.col("m.words"))
-    differ = sum(F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"m.{b}"))) for b in ("bits_a", "bits_b"))
+    differ = sum(F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"m.{b}"))) for b in SKETCH)
     return ((small >= similarity * large - 1e-9) & (rest + F.least("l.place", "m.place") >= needed - 1e-9)
             & (differ <= F.col("l.words") + F.col("m.words") - 2 * needed + 1e-9))
 
@@ -190,50 +194,60 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     the same doc_id are one document.
 
     Equal word sets are settled by grouping.  The others meet in buckets, one
-    per word.  Small buckets are compared in full at once.  In large ones each
+    per word.  First one line of each bucket meets those that have the word
+    among their rarest.  Then small buckets are compared in full; in large ones each
     round lets some lines meet all others, and a bucket is done when its lines
     are out or compared.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = cut_lineage(texts.mapInArrow(
         _read_lines(word_rarity(docs), similarity),
-        "doc_id long, text_hash long, line int, words int, key_a long, key_b long, bits_a long, "
-        "bits_b long, prefix array<int>")
+        "doc_id long, text_hash long, line int, words int, key_a long, key_b long, "
+        + "".join(f"{name} long, " for name in SKETCH) + "prefix array<int>")
         .withColumn("row", F.monotonically_increasing_id()))
     order = F.struct(F.col("doc_id").isNull().alias("last"), *LINE)
     classes = cut_lineage(lines.groupBy("key_a", "key_b").agg(F.min(F.struct(order.alias("at"), "row")).alias("first")).select(
         "key_a", "key_b", F.col("first.row").alias("node"), F.col("first.at").alias("at")))
-    rows = lines.join(classes.select("node"), F.col("row") == F.col("node")).select(
-        "node", "words", "bits_a", "bits_b", F.posexplode("prefix").alias("place", "bucket"))
-    out, leaders, turn = None, 1, 0
-    while True:
-        if turn:
-            pairs, rows = leader_pairs(rows, leaders, turn, _may_be_similar(similarity))
-        else:
-            pairs, rows = small_bucket_pairs(rows, _may_be_similar(similarity))
-            rows = cut_lineage(rows)
+    heads = cut_lineage(lines.join(classes.select("node"), F.col("row") == F.col("node")).select(
+        "node", F.col("doc_id").alias("doc"), "words", *SKETCH, "prefix"))
+
+    def mark(some: DataFrame, out: DataFrame) -> DataFrame:
+        return some.join(out.withColumn("is_out", F.lit(True)), "node", "left").withColumn(
+            "is_out", F.coalesce("is_out", F.lit(False)))
+
+    def later_of(pairs: DataFrame) -> DataFrame:
         pairs = cut_lineage(pairs)
-        if pairs.isEmpty() and rows.isEmpty():
-            break
         asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         sets = _word_sets(docs, cut_lineage(classes.join(asked, "node").select("node", "key_a", "key_b")))
         at = lambda name: classes.select(F.col("node").alias(name), F.col("at").alias(f"{name}_at"))
-        later = overlapping(pairs, sets, similarity).join(at("a"), "a").join(at("b"), "b").select(
+        return overlapping(pairs, sets, similarity).join(at("a"), "a").join(at("b"), "b").select(
             F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("node"))
-        out = cut_lineage((later if out is None else later.union(out)).distinct())
-        # A bucket whose lines are out, but for one, holds no open pair.
-        rows = rows.join(out.withColumn("is_out", F.lit(True)), "node", "left")
-        live = rows.groupBy("bucket").agg(F.count("*").alias("all"), F.count("is_out").alias("out")).where(
+
+    # Most variants of a line share its rarest words and go at once.
+    near = _may_be_similar(similarity)
+    rarest = heads.select("node", "words", *SKETCH, F.posexplode(F.slice("prefix", 1, FIRST_PLACES)).alias("place", "bucket"))
+    out = cut_lineage(later_of(leader_pairs(rarest, 1, 0, near)[0]).distinct())
+    # A pair is open while its later line is not out.  Within a document, or
+    # without doc_id, either may be the later one.
+    m_later, l_later = F.col("l.doc") < F.col("m.doc"), F.col("m.doc") < F.col("l.doc")
+    wanted = near & ~F.when(m_later, F.col("m.is_out")).when(l_later, F.col("l.is_out")).otherwise(
+        F.col("l.is_out") & F.col("m.is_out"))
+    pairs, rows = small_bucket_pairs(mark(heads, out).select(
+        "node", "doc", "words", *SKETCH, "is_out", F.posexplode("prefix").alias("place", "bucket")), wanted)
+    leaders, turn = 1, 1
+    while True:
+        rows = cut_lineage(rows)
+        out = cut_lineage(later_of(pairs).union(out).distinct())
+        # A bucket of one line, or whose lines are all out, holds no open pair.
+        rows = mark(rows.drop("is_out"), out)
+        live = rows.groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("is_out").alias("out")).where(
             "all > 1 and out < all").select("bucket")
-        rows = cut_lineage(rows.drop("is_out").join(live, "bucket", "left_semi"))
+        rows = cut_lineage(rows.join(live, "bucket", "left_semi"))
         if rows.isEmpty():
             break
+        pairs, rows = leader_pairs(rows, leaders, turn, wanted)
         leaders, turn = leaders * 8, turn + 1
-    found = lines.select(*LINE, "key_a", "key_b").join(classes, ["key_a", "key_b"])
-    if out is None:
-        found = found.withColumn("is_out", F.lit(None).cast("boolean"))
-    else:
-        found = found.join(out.withColumn("is_out", F.lit(True)), "node", "left")
+    found = mark(lines.select(*LINE, "key_a", "key_b").join(classes, ["key_a", "key_b"]), out)
     return found.where(F.col("is_out") | (F.struct(F.col("doc_id").isNull().alias("last"), *LINE) > F.col("at"))).select(*LINE)
 
 
