@@ -16,6 +16,5 @@ def monitor_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     events produced.  Output and stream checkpoint go to a new folder under
     the checkpoint folder."""
     base = f"{checkpoint_dir(spark)}/monitor/{uuid.uuid4().hex}"
-    folder, name = mon.source_of(data_dir)
-    mon.run_monitor(spark, folder, f"{base}/out", f"{base}/state", file_filter=name, close=True)
+    mon.run_monitor(spark, mon.source_of(data_dir), f"{base}/out", f"{base}/state", close=True)
     return mon.monitor_result(spark, f"{base}/out")

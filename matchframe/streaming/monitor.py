@@ -126,15 +126,12 @@ def training_monitor(steps: DataFrame, lateness: str = ALLOWED_LATENESS) -> Data
 
 
 def read_transitions_stream(spark: SparkSession, path: str,
-                            max_files_per_trigger: int | None = None,
-                            file_filter: str | None = None) -> DataFrame:
-    """Transitions as a stream from the Parquet files in folder ``path``
-    (only names matching ``file_filter`` when given)."""
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Transitions as a stream from the Parquet files in ``path``, a folder
+    or a pattern."""
     reader = spark.readStream.schema(TRANSITIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(path)
 
 
@@ -155,8 +152,8 @@ def _write_marker(spark: SparkSession, folder: str, offset_s: int) -> None:
         .write.mode("append").parquet(folder)
 
 
-def _drain(spark, source, output, checkpoint, max_files_per_trigger, file_filter):
-    data = read_transitions_stream(spark, source, max_files_per_trigger, file_filter)
+def _drain(spark, source, output, checkpoint, max_files_per_trigger):
+    data = read_transitions_stream(spark, source, max_files_per_trigger)
     # One control file per micro-batch: the first moves the watermark, the
     # second runs the batch in which the timeouts fire.
     markers = read_transitions_stream(spark, _marker_dir(checkpoint), 1)
@@ -168,8 +165,7 @@ def _drain(spark, source, output, checkpoint, max_files_per_trigger, file_filter
 
 
 def run_monitor(spark: SparkSession, source: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = None,
-                file_filter: str | None = None, close: bool = False) -> None:
+                max_files_per_trigger: int | None = None, close: bool = False) -> None:
     """Process every available transition and append the metrics to the
     Parquet folder ``output``; progress and state live in ``checkpoint``,
     so a rerun resumes without repeating or skipping rows.
@@ -181,11 +177,11 @@ def run_monitor(spark: SparkSession, source: str, output: str, checkpoint: str,
     """
     markers = _marker_dir(checkpoint)
     spark.createDataFrame([], TRANSITIONS).write.mode("append").parquet(markers)
-    _drain(spark, source, output, checkpoint, max_files_per_trigger, file_filter)
+    _drain(spark, source, output, checkpoint, max_files_per_trigger)
     if close:
         for offset in (0, 1):
             _write_marker(spark, markers, offset)
-        _drain(spark, source, output, checkpoint, max_files_per_trigger, file_filter)
+        _drain(spark, source, output, checkpoint, max_files_per_trigger)
 
 
 def monitor_result(spark: SparkSession, output: str) -> DataFrame:
@@ -205,10 +201,8 @@ def expected_monitor(transitions: DataFrame) -> DataFrame:
             .drop("complete_n"))
 
 
-def source_of(data_dir: str) -> tuple[str, str | None]:
-    """Folder and file-name filter of the transition table in ``data_dir``:
-    the table is either ``transitions.parquet`` or a ``transitions`` folder."""
+def source_of(data_dir: str) -> str:
+    """Path pattern of the transition table in ``data_dir``, which may be one
+    file or a folder of files; streams take either by a pattern."""
     path = table_path(data_dir, "transitions")
-    if path.endswith(".parquet"):
-        return data_dir, "transitions.parquet"
-    return path, None
+    return f"{path[:-1]}[{path[-1]}]"

@@ -44,3 +44,14 @@ def test_stream_survives_splits_and_restart(spark, root):
     assert 0 < first < got.count()
     assert got.groupBy("run_id", "episode").count().where("count > 1").count() == 0
     assert_same(got, expected.toPandas(), tol=1e-9)
+
+
+def test_table_may_be_a_file_or_a_folder(spark, root, tmp_path):
+    steps = read_table(spark, f"{root}/sf0.001", "transitions", raw=True)
+    steps.repartition(3).write.parquet(str(tmp_path / "transitions.parquet"))
+    for folder in (f"{root}/sf0.001", str(tmp_path)):
+        assert mon.read_transitions_stream(spark, mon.source_of(folder)).isStreaming
+        query = (mon.read_transitions_stream(spark, mon.source_of(folder)).writeStream.format("memory")
+                 .queryName("steps_read").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table("steps_read").count() == steps.count() > 0
