@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+HASH_BLOCK = 1 << 17  # bytes
 _STEP = 0xD6E8FEB86659FD93
 _STEP_BACK = pow(_STEP, -1, 2**64)
 
@@ -66,17 +67,35 @@ def runs(inside: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span; equal spans hash alike anywhere."""
-    powers = np.full(len(data) + 1, _STEP, np.uint64)
+def _powers(step: int, count: int) -> np.ndarray:
+    powers = np.full(count, step, np.uint64)
     powers[0] = 1
-    np.cumprod(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:-1], out=sums[1:])
-    back = np.full(len(data) + 1, _STEP_BACK, np.uint64)
-    back[0] = 1
-    np.cumprod(back, out=back)
-    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    return np.cumprod(powers, out=powers)
+
+
+_POWERS, _BACK = _powers(_STEP, HASH_BLOCK + 1), _powers(_STEP_BACK, HASH_BLOCK + 1)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte span; equal spans hash alike anywhere.
+
+    Spans ascend and don't overlap.  They are hashed in pieces, so a very long
+    text needs no more memory than a short one.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    first, powers, back = 0, _POWERS, _BACK
+    while first < len(starts):
+        begin = starts[first]
+        last = max(int(np.searchsorted(ends, begin + HASH_BLOCK, "right")), first + 1)
+        piece = data[begin:ends[last - 1]]
+        if len(piece) >= len(powers):  # one very long word
+            powers, back = _powers(_STEP, len(piece) + 1), _powers(_STEP_BACK, len(piece) + 1)
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[piece] * powers[:len(piece)], out=sums[1:])
+        at, end = starts[first:last] - begin, ends[first:last] - begin
+        hashes[first:last] = mix((sums[end] - sums[at]) * back[at] + (end - at).astype(np.uint64))
+        first = last
+    return hashes
 
 
 def owners(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:

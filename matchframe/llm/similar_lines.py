@@ -34,16 +34,16 @@ def line_sets(data: np.ndarray, offsets: np.ndarray):
     entry at the end) and the word hashes, ascending within a line.
     """
     starts, ends = word_spans(data, offsets)
-    breaks = np.concatenate(([0], np.cumsum(data == 10)))
+    breaks = np.flatnonzero(data == 10)
     text = owners(starts, offsets)
-    group, hashes = breaks[starts] + text, span_hashes(data, starts, ends)
+    group, hashes = np.searchsorted(breaks, starts) + text, span_hashes(data, starts, ends)
     order = np.lexsort((hashes, group))
     group, hashes, text, starts = group[order], hashes[order], text[order], starts[order]
     new = np.ones(len(group), bool)
     new[1:] = (group[1:] != group[:-1]) | (hashes[1:] != hashes[:-1])
     group, hashes, text, starts = group[new], hashes[new], text[new], starts[new]
     first = np.flatnonzero(np.concatenate((np.ones(min(1, len(group)), bool), group[1:] != group[:-1])))
-    number = breaks[starts[first]] - breaks[offsets[text[first]]]
+    number = np.searchsorted(breaks, starts[first]) - np.searchsorted(breaks, offsets[text[first]])
     return text[first], number, np.append(first, len(group)), hashes
 
 
