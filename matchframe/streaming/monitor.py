@@ -1,128 +1,20 @@
 """Training metrics from a stream of logged transitions.
 
-The stream is keyed by ``run_id`` and processed with
-``applyInPandasWithState``.  Per run the state keeps:
-
-* the number of finished episodes emitted and the last one's number,
-* the rewards of at most the latest 100 finished episodes,
-* a completion flag (after which the run emits nothing),
-* a buffer of episodes still open: reward sum, terminal flag, the step
-  numbers seen (to drop re-deliveries) and their latest ``logged_ts``.
-
-Finished episodes are emitted strictly in episode order.  An open episode
-holds back later ones until the event-time watermark (``logged_ts`` minus
-the allowed lateness) passes its last step; then it is known never to
-finish and is skipped.  Results therefore do not depend on arrival order,
-micro-batch boundaries or restarts from the checkpoint.
+A step may arrive at any time, repeatedly and in any order, and a late one
+can change the metrics of every later episode of its run.  So the stream keeps
+what never changes, the steps themselves, and the metrics are computed from
+all steps kept so far whenever they are asked for.  The result therefore does
+not depend on arrival order, micro-batches or restarts, and no step is ever
+too late.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from matchframe.sources.tables import TRANSITIONS, table_path
-
-WINDOW = 100
-MAX_EPISODES = 500
-SUCCESS_THRESHOLD = 95.0
-EPSILON_START, EPSILON_MIN, EPSILON_DECAY = 1.0, 0.01, 0.995
-ALLOWED_LATENESS = "12 hours"
-# Control row appended when the input is known to be complete: its event
-# time moves the watermark past every open episode, so they are released.
-END_OF_INPUT_RUN = -1
-END_OF_INPUT_TS = "2200-01-01 00:00:00"
-
-OUTPUT_SCHEMA = ("run_id long, episode int, n long, episode_reward double, "
-                 "mean_reward double, success_pct double, epsilon double, "
-                 "complete boolean")
-STATE_SCHEMA = ("n long, last_episode int, complete boolean, rewards array<double>, "
-                "pending string")
-
-
-def _metrics(rewards: list, n: int) -> tuple[float, float, float]:
-    recent = rewards[-WINDOW:]
-    mean = sum(recent) / len(recent)
-    success = 100.0 * sum(1 for r in recent if r > 0) / len(recent)
-    return mean, success, max(EPSILON_MIN, EPSILON_START * EPSILON_DECAY ** n)
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    run_id = int(key[0])
-    if run_id == END_OF_INPUT_RUN:
-        for _ in batches:
-            pass
-        return
-    if state.exists:
-        n, last_ep, complete, rewards, pending_doc = state.get
-        rewards = list(rewards or [])
-        pending = {int(k): v for k, v in json.loads(pending_doc or "{}").items()}
-    else:
-        n, last_ep, complete, rewards, pending = 0, -(1 << 30), False, [], {}
-
-    if not complete:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(["received_ts", "episode", "step"], kind="stable")
-            for ep, step, reward, done, ts in zip(pdf["episode"], pdf["step"], pdf["reward"],
-                                                  pdf["done"], pdf["logged_ts"]):
-                ep = int(ep)
-                if ep <= last_ep:
-                    continue
-                e = pending.setdefault(ep, {"r": 0.0, "d": False, "s": [], "t": 0})
-                if int(step) in e["s"]:
-                    continue
-                e["s"].append(int(step))
-                e["r"] += float(reward)
-                e["d"] = e["d"] or bool(done)
-                e["t"] = max(e["t"], int(pd.Timestamp(ts).value // 1_000_000))
-    else:
-        for _ in batches:
-            pass
-
-    watermark = state.getCurrentWatermarkMs() if not complete else 0
-    out = []
-    while pending and not complete:
-        ep = min(pending)
-        e = pending[ep]
-        if e["d"]:
-            del pending[ep]
-            n += 1
-            rewards = (rewards + [e["r"]])[-WINDOW:]
-            mean, success, eps = _metrics(rewards, n)
-            complete = n >= MAX_EPISODES or (n >= WINDOW and success >= SUCCESS_THRESHOLD)
-            out.append((run_id, ep, n, e["r"], mean, success, eps, complete))
-            last_ep = ep
-        elif watermark > 0 and e["t"] < watermark and len(pending) > 1:
-            del pending[ep]
-            last_ep = ep
-        else:
-            break
-    if complete:
-        pending = {}
-    state.update((n, last_ep, complete, rewards, json.dumps(pending)))
-    if pending:
-        oldest = min(e["t"] for e in pending.values())
-        state.setTimeoutTimestamp(max(oldest + 1, watermark + 1))
-    cols = ["run_id", "episode", "n", "episode_reward", "mean_reward", "success_pct",
-            "epsilon", "complete"]
-    yield pd.DataFrame(out, columns=cols)
 
-
-def training_monitor(steps: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Streaming DataFrame of per-episode metrics and completion flags."""
-    # The session time zone is UTC, so the cast keeps the wall-clock value.
-    steps = steps.withColumn("logged_ts", F.col("logged_ts").cast("timestamp"))
-    return (steps.withWatermark("logged_ts", lateness)
-            .groupBy("run_id")
-            .applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+from matchframe.operators import learning as lr
+from matchframe.sources.tables import TRANSITIONS, nan_as_null, table_path
 
 
 def read_transitions_stream(spark: SparkSession, path: str,
@@ -135,70 +27,35 @@ def read_transitions_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def _marker_dir(checkpoint: str) -> str:
-    return f"{checkpoint}/end-of-input"
-
-
-def _write_marker(spark: SparkSession, folder: str, offset_s: int) -> None:
-    row = spark.range(1).select(
-        F.lit(END_OF_INPUT_RUN).cast("long").alias("run_id"),
-        *[F.lit(0).alias(c) for c in ("episode", "step", "state", "action")],
-        F.lit(0.0).alias("reward"), F.lit(0).alias("next_state"), F.lit(False).alias("done"),
-        F.lit(0).alias("grid_size"),
-        (F.lit(END_OF_INPUT_TS).cast("timestamp_ntz")
-         + F.make_interval(secs=F.lit(offset_s))).alias("logged_ts"),
-        F.lit(END_OF_INPUT_TS).cast("timestamp_ntz").alias("received_ts"))
-    row.select([F.col(f.name).cast(f.dataType) for f in TRANSITIONS.fields]) \
-        .write.mode("append").parquet(folder)
-
-
-def _drain(spark, source, output, checkpoint, max_files_per_trigger):
-    data = read_transitions_stream(spark, source, max_files_per_trigger)
-    # One control file per micro-batch: the first moves the watermark, the
-    # second runs the batch in which the timeouts fire.
-    markers = read_transitions_stream(spark, _marker_dir(checkpoint), 1)
-    stream = training_monitor(data.unionByName(markers))
-    q = (stream.writeStream.format("parquet").outputMode("append")
-         .option("path", output).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
 def run_monitor(spark: SparkSession, source: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, close: bool = False) -> None:
-    """Process every available transition and append the metrics to the
-    Parquet folder ``output``; progress and state live in ``checkpoint``,
-    so a rerun resumes without repeating or skipping rows.
+                max_files_per_trigger: int | None = None) -> None:
+    """Add every step that is available and not yet read to the Parquet
+    folder ``output``.
 
-    With ``close`` the input is declared complete afterwards: two control
-    rows, read in two micro-batches of one further run, advance the
-    watermark and then fire the timeouts that release episodes still held
-    back.
+    Progress lives in ``checkpoint``, so a rerun resumes where the last one
+    ended or stopped.  The file sink commits a micro-batch as a whole, once.
     """
-    markers = _marker_dir(checkpoint)
-    spark.createDataFrame([], TRANSITIONS).write.mode("append").parquet(markers)
-    _drain(spark, source, output, checkpoint, max_files_per_trigger)
-    if close:
-        for offset in (0, 1):
-            _write_marker(spark, markers, offset)
-        _drain(spark, source, output, checkpoint, max_files_per_trigger)
+    query = (read_transitions_stream(spark, source, max_files_per_trigger)
+             .writeStream.format("parquet").outputMode("append")
+             .option("path", output).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def training_monitor(steps: DataFrame) -> DataFrame:
+    """Metrics of each finished episode, in episode order, up to and
+    including the one that completes its run, which is marked."""
+    metrics = lr.episode_metrics(steps)
+    ends = lr.convergence(metrics).select("run_id", "complete_n")
+    last = F.col("n") == F.col("complete_n")
+    return (metrics.join(ends, "run_id")
+            .where(F.col("complete_n").isNull() | (F.col("n") <= F.col("complete_n")))
+            .withColumn("complete", F.coalesce(last, F.lit(False))).drop("complete_n"))
 
 
 def monitor_result(spark: SparkSession, output: str) -> DataFrame:
-    """The metrics written so far by :func:`run_monitor`."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output)
-
-
-def expected_monitor(transitions: DataFrame) -> DataFrame:
-    """The same result computed in batch: episode metrics up to and
-    including each run's completion episode."""
-    from matchframe.operators import learning as lr
-    m = lr.episode_metrics(transitions)
-    c = lr.convergence(m).select("run_id", "complete_n")
-    return (m.join(c, "run_id", "left")
-            .where(F.col("complete_n").isNull() | (F.col("n") <= F.col("complete_n")))
-            .withColumn("complete", F.coalesce(F.col("n") == F.col("complete_n"), F.lit(False)))
-            .drop("complete_n"))
+    """The metrics of all steps that :func:`run_monitor` has read so far."""
+    return training_monitor(nan_as_null(spark.read.schema(TRANSITIONS).parquet(output)))
 
 
 def source_of(data_dir: str) -> str:

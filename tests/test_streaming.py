@@ -1,57 +1,69 @@
-"""The streaming monitor equals the batch computation, whatever the batch
-splits, and resumes after a stop without repeats or gaps."""
+"""The streaming monitor: worked metrics, any order of arrival, restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import tempfile
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
+import pytest
 
-from compare import assert_same
-from matchframe.sources.tables import read_table
+from matchframe.plans.monitoring import monitor_training_stream
+from matchframe.sources.tables import TRANSITIONS, read_table
 from matchframe.streaming import monitor as mon
 
+START = dt.datetime(2024, 1, 1)
 
-def test_stream_survives_splits_and_restart(spark, root):
-    steps = read_table(spark, f"{root}/sf0.01", "transitions", raw=True)
-    work = tempfile.mkdtemp(prefix="mf-stream-")
-    source, out, state = (os.path.join(work, p) for p in ("in", "out", "state"))
-    # Four files in arrival order; the stream first sees only the first two.
-    arrival = Window.orderBy("received_ts", "run_id", "episode", "step")
-    parts = steps.withColumn("_part", F.ntile(4).over(arrival))
-    for k in (1, 2, 3, 4):
-        parts.where(F.col("_part") == k).drop("_part").coalesce(1) \
-            .write.parquet(os.path.join(work, f"part{k}"))
-    os.makedirs(source)
-
-    def publish(k):
-        folder = os.path.join(work, f"part{k}")
-        for name in os.listdir(folder):
-            if name.endswith(".parquet"):
-                os.rename(os.path.join(folder, name), os.path.join(source, f"p{k}-{name}"))
-
-    publish(1)
-    publish(2)
-    mon.run_monitor(spark, source, out, state, max_files_per_trigger=1)
-    first = mon.monitor_result(spark, out).count()
-    publish(3)
-    publish(4)
-    mon.run_monitor(spark, source, out, state, max_files_per_trigger=1, close=True)
-    got = mon.monitor_result(spark, out)
-    expected = mon.expected_monitor(read_table(spark, f"{root}/sf0.01", "transitions"))
-    assert 0 < first < got.count()
-    assert got.groupBy("run_id", "episode").count().where("count > 1").count() == 0
-    assert_same(got, expected.toPandas(), tol=1e-9)
+
+def step(run, episode, number, reward, done, day=0):
+    """A made-up step, logged and received ``day`` days after the start."""
+    at = START + dt.timedelta(days=day)
+    row = dict(run_id=run, episode=episode, step=number, state=0, action=1, reward=reward,
+               next_state=1, done=done, grid_size=4, logged_ts=at, received_ts=at)
+    return tuple(row[f.name] for f in TRANSITIONS.fields)
+
+
+FILES = [
+    [step(1, 2, 0, 1.0, True), step(1, 4, 0, 0.0, False), step(2, 1, 0, 0.0, True)],
+    # Episode 1 comes after episode 2, and a step comes again.
+    [step(1, 1, 0, 0.0, True, day=1), step(1, 2, 0, 1.0, True, day=1)],
+    # Logged long before the newest step, yet it counts.
+    [step(1, 3, 1, 1.0, True, day=40), step(3, 1, 0, 1.0, True, day=-30), step(1, 3, 0, 0.5, False, day=-30)],
+]
+EXPECTED = [(1, 1, 1, 0.0, 0.0, 0.0), (1, 2, 2, 1.0, 0.5, 50.0), (1, 3, 3, 1.5, 2.5 / 3, 200 / 3),
+            (2, 1, 1, 0.0, 0.0, 0.0), (3, 1, 1, 1.0, 1.0, 100.0)]
+
+
+def add_file(spark, folder, rows):
+    spark.createDataFrame(rows, TRANSITIONS).coalesce(1).write.mode("append").parquet(folder)
+
+
+def found(result):
+    rows = result.select("run_id", "episode", "n", "episode_reward", "mean_reward", "success_pct").collect()
+    return sorted(tuple(r) for r in rows)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_late_steps_count_in_any_order_and_across_restarts(spark, tmp_path, order):
+    data, state = str(tmp_path / "log"), str(tmp_path / "state")
+    for k in order:
+        add_file(spark, f"{data}/transitions.parquet", FILES[k])
+        result = monitor_training_stream(spark, data, state)
+    got = found(result)
+    assert [r[:3] for r in got] == [r[:3] for r in EXPECTED]
+    assert [r[3:] for r in got] == [pytest.approx(r[3:]) for r in EXPECTED]
+    assert found(monitor_training_stream(spark, data, state)) == got  # nothing new
+
+
+def test_a_run_ends_at_its_first_completion(spark):
+    rows = [step(1, e, 0, 1.0 if e > 5 else 0.0, True) for e in range(1, 130)]
+    rows += [step(2, e, 0, 0.0, True) for e in range(1, 503)]
+    got = mon.training_monitor(spark.createDataFrame(rows, TRANSITIONS)).where("complete or n > 499").collect()
+    # 95 of the first 100 episodes of run 1 succeed; run 2 stops at 500.
+    assert sorted((r.run_id, r.n, r.complete) for r in got) == [(1, 100, True), (2, 500, True)]
 
 
 def test_table_may_be_a_file_or_a_folder(spark, root, tmp_path):
     steps = read_table(spark, f"{root}/sf0.001", "transitions", raw=True)
-    steps.repartition(3).write.parquet(str(tmp_path / "transitions.parquet"))
-    for folder in (f"{root}/sf0.001", str(tmp_path)):
-        assert mon.read_transitions_stream(spark, mon.source_of(folder)).isStreaming
-        query = (mon.read_transitions_stream(spark, mon.source_of(folder)).writeStream.format("memory")
-                 .queryName("steps_read").trigger(availableNow=True).start())
-        query.awaitTermination()
-        assert spark.table("steps_read").count() == steps.count() > 0
+    steps.repartition(3).write.parquet(os.path.join(tmp_path, "transitions.parquet"))
+    one, many = (found(monitor_training_stream(spark, d)) for d in (f"{root}/sf0.001", str(tmp_path)))
+    assert len(one) > 0 and [r[:3] for r in one] == [r[:3] for r in many]
