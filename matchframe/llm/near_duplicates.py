@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.arrays import MULTIPLIER, mix, occurrence_items, owners, span_hashes, text_blocks, word_spans
@@ -127,10 +127,25 @@ def overlapping(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFra
     return both.where(common >= similarity * (F.size("x") + F.size("y") - common) - 1e-9).select("a", "b")
 
 
+def first_leaders(rows: DataFrame, wanted: Column) -> DataFrame:
+    """One pair (a < b) per node at most: with the leader of one of its buckets.
+
+    The node of the lowest hash leads a bucket, and of all leaders of a node
+    that are ``wanted`` the lowest one counts, so a group meets at one node.
+    """
+    leader = F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "shingles")).alias("leader")
+    heads = rows.groupBy("bucket").agg(leader).select("bucket", "leader.*")
+    chosen = heads.alias("l").join(rows.alias("m"), "bucket").where((F.col("l.node") != F.col("m.node")) & wanted).groupBy(
+        F.col("m.node").alias("node")).agg(F.min(F.struct("l.rank", "l.node")).alias("leader"))
+    return chosen.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+
+
 def near_duplicate_links(nodes: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame | None:
     """Connected components (node, component) of distinct texts that overlap.
 
-    ``nodes`` has node, doc_id, shingles, key_a and bands.  In each round some
+    ``nodes`` has node, doc_id, shingles, key_a and bands.  First each node is
+    compared with one leader only, which connects most of a large group by as
+    many pairs as it has members.  Then in each round some
     leaders of every bucket are compared with all members that are not yet
     known to belong to them, and leave it.  Their number grows eightfold a
     round, so small buckets are compared in full at once and large groups of
@@ -146,19 +161,28 @@ def near_duplicate_links(nodes: DataFrame, docs: DataFrame, similarity: float =
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["node_doc"])).select("node", "key_a", "text")
     sets = cut_lineage(texts.mapInArrow(_items, "node long, key_a long, found long, items array<long>")
                        .where("found = key_a").dropDuplicates(["node"]).select("node", "items"))
-    links, components, leaders, turn = None, None, 1, 0
     small, large = F.least("l.shingles", "m.shingles"), F.greatest("l.shingles", "m.shingles")
-    while not rows.isEmpty():
-        pairs, rest = leader_pairs(rows, leaders, turn, (F.col("l.label") != F.col("m.label"))
-                                   & (small >= similarity * large - 1e-9))
-        found = cut_lineage(overlapping(pairs, sets, similarity))
-        links = found if links is None else links.union(found)
-        components = cut_lineage(connected_components(links))
-        rest = rest.drop("label").join(components, "node", "left").withColumn(
+    similar_size = small >= similarity * large - 1e-9
+
+    def unsettled(rows: DataFrame, components: DataFrame) -> DataFrame:
+        labelled = rows.drop("label").join(components, "node", "left").withColumn(
             "label", F.coalesce("component", "node")).drop("component")
-        mixed = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
+        mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
             "low < high").select("bucket")
-        rows = cut_lineage(rest.join(mixed, "bucket", "left_semi"))
+        return cut_lineage(labelled.join(mixed, "bucket", "left_semi"))
+
+    if rows.isEmpty():
+        return None
+    compared = cut_lineage(first_leaders(rows, similar_size))
+    links = cut_lineage(overlapping(compared, sets, similarity))
+    components = cut_lineage(connected_components(links))
+    rows, leaders, turn = unsettled(rows, components), 1, 0
+    while not rows.isEmpty():
+        pairs, rest = leader_pairs(rows, leaders, turn, (F.col("l.label") != F.col("m.label")) & similar_size)
+        found = cut_lineage(overlapping(pairs.join(compared, ["a", "b"], "left_anti"), sets, similarity))
+        links = links.union(found)
+        components = cut_lineage(connected_components(links))
+        rows = unsettled(rest, components)
         leaders, turn = leaders * 8, turn + 1
     return components
 
