@@ -1,8 +1,8 @@
 """Toxicity of documents from a small recurrent network over word windows.
 
 A text is read in overlapping windows of words.  Each word enters as a learned
-vector of the word plus the mean of learned vectors of its letter groups, so
-unseen spellings still count.  A gated recurrent unit reads the window both
+vector of the word, plus those of its beginnings, plus the mean of learned
+vectors of its letter groups, so unseen forms and spellings still count.  A gated recurrent unit reads the window both
 ways, attention pools its states, and the most toxic window decides.
 
 The network is trained with numpy on the driver, from a bounded sample of
@@ -24,7 +24,7 @@ WINDOW, STRIDE = 16, 8
 HIDDEN, INPUT = 8, 8
 WORD_ROWS, GROUP_ROWS = 1 << 14, 1 << 12
 SAMPLE_ROWS, SAMPLE_CHARS = 3000, 20_000
-TELLING = 2.0  # a word in six toxic texts and no clean one
+BEGINNINGS = (4, 6)  # bytes; inflected forms of a word share them
 DECAY = {"word": 0.3, "group": 0.3}  # keeps chance words of few texts small
 BATCH_WINDOWS = 1 << 12
 
@@ -33,13 +33,25 @@ BATCH_WINDOWS = 1 << 12
 class Words:
     """Distinct words of a block of texts, and where they stand."""
 
-    word_row: np.ndarray  # per distinct word: its row in the word table
+    word_row: np.ndarray  # per distinct word: rows of it and its beginnings in the word table
     group_row: np.ndarray  # letter groups of all distinct words, in turn
     group_start: np.ndarray
     distinct: np.ndarray  # per word of the texts: its distinct word
     first: np.ndarray  # per text: its first word; one more entry at the end
 
 
+def beginnings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the first bytes of each word, for every length in BEGINNINGS."""
+    found = []
+    for length in BEGINNINGS:
+        code = np.zeros(len(starts), np.uint64)
+        for k in range(length):
+            inside = k < sizes
+            code[inside] |= data[starts[inside] + k].astype(np.uint64) << np.uint64(8 * k)
+        found.append(mix(code))
+    return found
+
+
 def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Words are runs of letters (any non-ASCII counts), in lower case."""
     lower = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
@@ -54,7 +66,7 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     padded = np.concatenate((lower, np.zeros(2, np.uint8))).astype(np.uint64)
     groups = padded[at] | np.where(at + 1 < end, padded[at + 1], 0).astype(np.uint64) << np.uint64(8) \
         | np.where(at + 2 < end, padded[at + 2], 0).astype(np.uint64) << np.uint64(16)
-    return Words((codes % np.uint64(WORD_ROWS)).astype(np.int64),
+    return Words((np.stack([codes, *beginnings(lower, starts[where], sizes)], axis=1) % np.uint64(WORD_ROWS)).astype(np.int64),
                  (mix(groups) % np.uint64(GROUP_ROWS)).astype(np.int64), group_start, distinct, first)
 
 
@@ -99,7 +111,7 @@ class Network:
             return np.zeros((0, INPUT), np.float32)
         sizes = np.diff(np.append(words.group_start, len(words.group_row)))
         groups = np.add.reduceat(self.weights["group"][words.group_row], words.group_start)
-        return self.weights["word"][words.word_row] + groups / sizes[:, None].astype(np.float32)
+        return self.weights["word"][words.word_row].sum(axis=1) + groups / sizes[:, None].astype(np.float32)
 
     def _read(self, projected: np.ndarray, valid: np.ndarray, way: int, keep: bool):
         """States after each word; words are read backwards if ``way`` is 1."""
@@ -167,7 +179,7 @@ class Network:
             grad[f"in{way}"], grad[f"bias{way}"] = inputs.T @ d_table, d_table.sum(axis=0)
             d_inputs += d_table @ w[f"in{way}"].T
         grad["word"], grad["group"] = np.zeros_like(w["word"]), np.zeros_like(w["group"])
-        np.add.at(grad["word"], words.word_row, d_inputs)
+        np.add.at(grad["word"], words.word_row, d_inputs[:, None])
         sizes = np.diff(np.append(words.group_start, len(words.group_row)))
         np.add.at(grad["group"], words.group_row, np.repeat(d_inputs / sizes[:, None], sizes, axis=0))
         return loss, grad
@@ -255,17 +267,12 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3, epochs: int = 3,
     telling = np.append(_telling_words(words, known), -9.0)
     rows, valid = window_rows(words, windows, ends)
     odds = telling[np.where(valid, rows, -1)].max(axis=1)
-    # A toxic text without any telling word may be labelled by mistake.
-    best = np.maximum.reduceat(odds, np.searchsorted(text, np.arange(len(labels))))
-    doubtful = (labels == 1) & (best < TELLING)
-    if ((labels == 1) & ~aside & ~doubtful).sum() < 10:
-        doubtful[:] = False
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
     step = 0
     for _ in range(rounds):
         order = np.lexsort((-odds, text))
         nth = np.arange(len(order)) - np.searchsorted(text[order], text[order])
-        top = order[(nth < np.where(labels[text[order]] == 1, 1, 3)) & ~(aside | doubtful)[text[order]]]
+        top = order[(nth < np.where(labels[text[order]] == 1, 1, 3)) & ~aside[text[order]]]
         clean = np.flatnonzero((labels[text] == 0) & ~aside[text])
         random = rng.choice(clean, min(2000, len(clean)), replace=False)
         chosen = np.concatenate([top, random])
