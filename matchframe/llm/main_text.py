@@ -54,6 +54,7 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     # Open elements: tag, number, section, hint.
     stack = [("", 0, 0, 0.0)]
+    places: dict[str, list[int]] = {}  # of each tag in the stack
     links, number, at = 0, 0, 0
     current = None
 
@@ -70,6 +71,12 @@ def page_blocks(page: str) -> list[Block]:
         current.parts.append(text)
         current.linked += len(text) if links else 0
 
+    def close() -> None:
+        nonlocal links
+        tag = stack.pop()[0]
+        places[tag].pop()
+        links -= tag == "a"
+
     for match in MARKUP.finditer(page):
         add(page[at:match.start()])
         at = match.end()
@@ -83,20 +90,19 @@ def page_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             current = None
         if match[2]:
-            for k in range(len(stack) - 1, max(0, len(stack) - 60), -1):
-                if stack[k][0] == tag:
-                    links -= sum(e[0] == "a" for e in stack[k:])
-                    del stack[k:]
-                    break
+            if places.get(tag):
+                first = places[tag][-1]
+                while len(stack) > first:
+                    close()
             continue
         if tag in VOID:
             continue
         if tag not in INLINE:  # an open link or bold text does not reach into the next block
             while len(stack) > 1 and stack[-1][0] in INLINE - {"a"}:
-                stack.pop()
+                close()
         closes = CLOSED_BY_SIBLING.get(tag, {"p"} if tag not in INLINE else ())
         while stack[-1][0] in closes:
-            stack.pop()
+            close()
         number += 1
         _, _, section, hint = stack[-1]
         names = " ".join(x.strip("\"'") for x in NAMES.findall(match[4])) if "=" in match[4] else ""
@@ -106,6 +112,7 @@ def page_blocks(page: str) -> list[Block]:
         elif hint >= 0 and (tag in CONTENT_TAGS or names and CONTENT_NAMES.search(names)):
             section, hint = (number if hint < 3 else section), max(hint, 4.0 if tag in CONTENT_TAGS else 2.0)
         links += tag == "a"
+        places.setdefault(tag, []).append(len(stack))
         stack.append((tag, number, section, hint))
     add(page[at:])
     for block in blocks:
