@@ -66,7 +66,7 @@ def _tile_links(similarity: float):
     def run(batches):
         for batch in batches:
             for t in batch.to_pylist():
-                x, y = (np.array(t[k]["vectors"], np.float32) for k in ("x", "y"))
+                x, y = (np.array(t[k]["vectors"], float) for k in ("x", "y"))
                 same = t["x"]["tile"] == t["y"]["tile"]
                 i, j = close_pairs(x, y, similarity)
                 nodes, copies = (np.array(t["x"][k] + ([] if same else t["y"][k]), np.int64)
