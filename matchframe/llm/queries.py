@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.llm import (main_text, mixing, near_duplicates, personal_data, quality_rules, similar_lines,
-                            token_files, tokenizing, toxicity, vector_duplicates)
+from matchframe.llm import (collocations, main_text, mixing, near_duplicates, personal_data, quality_rules,
+                            similar_lines, token_files, tokenizing, toxicity, vector_duplicates)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.score_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongest word groups of every language."""
+    return collocations.find_collocations(table(spark, data_dir, "documents"))
