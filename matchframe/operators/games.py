@@ -69,7 +69,12 @@ def game_line_values(lines: DataFrame) -> DataFrame:
 
     One aggregation keyed by ``game_id`` with map-side partial aggregation.
     """
-    parsed = coerce_line_values(lines).where(F.col("game_id").isNotNull())
+    return first_line_values(coerce_line_values(lines))
+
+
+def first_line_values(numeric_lines: DataFrame) -> DataFrame:
+    """:func:`game_line_values` of lines that are numeric already."""
+    parsed = numeric_lines.where(F.col("game_id").isNotNull())
 
     def first_parsed(c):
         return F.min(F.when(F.col(c).isNotNull(),

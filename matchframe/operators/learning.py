@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.session import cut_lineage
+from matchframe.sources.versions import latest_version, read_table_version, write_table_version
 
 N_ACTIONS = 4  # 0 left, 1 down, 2 right, 3 up
 ALPHA, GAMMA = 0.001, 0.99
@@ -107,20 +108,18 @@ def fit_q_table(transitions: DataFrame, q: DataFrame | None = None,
     return current
 
 
-def save_q_table(q: DataFrame, path: str) -> None:
-    """Store action values so a later fit can resume from them."""
-    q.write.mode("overwrite").parquet(path)
+def save_q_table(q: DataFrame, path: str) -> DataFrame:
+    """Store action values so a later fit can resume from them; returns the stored ones.
+
+    The table saved before stays in use until the new one is complete, so ``q``
+    may depend on it.
+    """
+    return write_table_version(q, path)
 
 
 def load_q_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Saved action values, or None when nothing was saved at ``path``."""
-    try:
-        return spark.read.schema("run_id long, state int, action int, q double") \
-            .parquet(path)
-    except Exception as err:  # a missing folder means no saved table
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    return read_table_version(spark, path) if latest_version(spark, path) else None
 
 
 def greedy_policy(q: DataFrame, transitions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import cleaning as cl
@@ -10,6 +12,8 @@ from matchframe.operators import lookups as lk
 from matchframe.plans.base import (CURRENT_GAMES_CTE, GAME_LINES_CTE,
                                    RATINGS_CTE, WEATHER_CTE, current,
                                    sql_decimal, tables)
+from matchframe.session import checkpoint_dir
+from matchframe.sources import pages
 from matchframe.sources.tables import METRIC_COLUMNS, RATING_COLUMNS
 
 INGEST_COLUMNS = [
@@ -34,6 +38,13 @@ def ingest_game_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_games(t.games, t.betting_lines)
 
 
+def ingest_feed_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Land the raw JSON pages as seven tables and a quarantine under ``folder`` (by default a new
+    one in the checkpoint folder), and return the landed games."""
+    folder = folder or f"{checkpoint_dir(spark)}/feed_pages/{uuid.uuid4().hex}"
+    return pages.page_games(pages.land_pages(tables(spark, data_dir).feed_pages, folder))
+
+
 def _flat_sql(side):
     return (f"coalesce({side}_team_info.school, 'Unknown') AS {side}_school, "
             f"coalesce({side}_team_info.conference, 'Unknown') AS {side}_conference")

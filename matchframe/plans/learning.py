@@ -25,9 +25,7 @@ def fit_and_save_q_tables(spark: SparkSession, data_dir: str, path: str,
     """Fit from the table saved at ``path`` (or from zero) and save the
     result there, so each run of the job resumes where the last one ended."""
     saved = lr.load_q_table(spark, path)
-    q = lr.fit_q_table(_steps(spark, data_dir), saved, sweeps=sweeps)
-    lr.save_q_table(q, path)
-    return q
+    return lr.save_q_table(lr.fit_q_table(_steps(spark, data_dir), saved, sweeps=sweeps), path)
 
 
 def greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:

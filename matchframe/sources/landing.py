@@ -4,19 +4,19 @@
 
 * ``games``: one row per game id, latest ``fetched_ts`` winning, with flat
   school and conference, line count and first parseable spread and
-  over/under, partitioned by ``season``.  Later fetches merge into what was
-  landed before.
+  over/under of all lines landed so far, partitioned by ``season``.  Later
+  fetches merge into what was landed before.
 * ``betting_lines``: every line with numeric spread and over/under and
-  flags for unparseable text; lines whose game is unknown go to
-  ``quarantine/betting_lines`` instead.
+  flags for unparseable text; lines whose game is unknown wait in
+  ``quarantine/betting_lines`` until it arrives.
 * ``game_weather``, ``team_ratings``, ``team_metrics``: one row per key,
   NaN read as NULL.
 
-Only the season partitions present in the new input are rewritten
-(dynamic partition overwrite), from a merge that is first written to the
-checkpoint folder, so the job never reads a partition while replacing it.
-Landing is idempotent: rerunning it after a stop, or with the same input,
-leaves the same tables.
+Only the season partitions that a feed touches are rewritten (dynamic
+partition overwrite), from a merge that is first written to the checkpoint
+folder.  The other tables are versioned stores, replaced in one step; read
+them with :func:`landed_table`.  Landing is idempotent: rerunning it after a
+stop, or with the same input, leaves the same tables.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import games as g
 from matchframe.session import cut_lineage
 from matchframe.sources.tables import read_table
+from matchframe.sources.versions import exists, latest_version, read_table_version, write_table_version
 
 LANDED_GAME_COLUMNS = [
     "game_id", "season", "week", "season_type", "start_ts", "neutral_site",
@@ -41,18 +42,13 @@ LANDED_GAME_COLUMNS = [
 ]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+GAME_COLUMNS_OF_LINES = ["line_count", "spread", "over_under"]
 
 
-def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
-    w = df.write.mode("overwrite")
-    if partition:
-        w = w.partitionBy(partition)
-    w.parquet(path)
+def landed_table(spark: SparkSession, dest_dir: str, name: str) -> DataFrame:
+    """A landed table: ``games``, or the name of a versioned one such as ``quarantine/betting_lines``."""
+    path = os.path.join(dest_dir, name)
+    return spark.read.parquet(path) if name == "games" else read_table_version(spark, path)
 
 
 def merge_games(new_rows: DataFrame, landed: DataFrame | None) -> DataFrame:
@@ -61,48 +57,52 @@ def merge_games(new_rows: DataFrame, landed: DataFrame | None) -> DataFrame:
     if landed is None:
         return new_rows
     both = (new_rows.withColumn("_new", F.lit(1))
-            .unionByName(landed.select(*LANDED_GAME_COLUMNS).withColumn("_new", F.lit(0))))
+            .unionByName(landed.select(*new_rows.columns).withColumn("_new", F.lit(0))))
     w = Window.partitionBy("game_id").orderBy(F.col("fetched_ts").desc(), F.col("_new").desc())
     return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_new")
 
 
+def _with_landed(df: DataFrame, paths: list[str], keys: list[str]) -> DataFrame:
+    """``df`` and the rows stored at ``paths`` whose key it lacks."""
+    spark = df.sparkSession
+    for path in paths:
+        if latest_version(spark, path):
+            df = df.unionByName(read_table_version(spark, path).join(df.select(*keys), keys, "left_anti"))
+    return df
+
+
 def _merge(df: DataFrame, path: str, keys: list[str]) -> None:
     """Add ``df`` to a landed table; new rows replace landed ones of their key."""
-    spark = df.sparkSession
-    if _exists(spark, path):
-        landed = spark.read.parquet(path)
-        df = cut_lineage(df.unionByName(landed.join(df.select(*keys), keys, "left_anti")))
-    _write(df, path)
+    write_table_version(_with_landed(df, [path], keys), path)
 
 
 def land_feed(spark: SparkSession, source_dir: str, dest_dir: str) -> None:
     """Clean the feed tables in ``source_dir`` and land them in ``dest_dir``."""
     src = {n: read_table(spark, source_dir, n) for n in
            ("games", "betting_lines", "game_weather", "team_ratings", "team_metrics")}
-    games_path = os.path.join(dest_dir, "games")
-    cleaned = g.flatten_team_info(g.current_games(src["games"]))
-    new_rows = g.with_line_values(cleaned, src["betting_lines"]).select(*LANDED_GAME_COLUMNS)
-    landed = None
-    if _exists(spark, games_path):
-        seasons = new_rows.select("season").distinct()
-        landed = spark.read.parquet(games_path).join(seasons, "season", "left_semi")
-    # Materialise the merge before replacing the partitions it was read from.
-    merged = cut_lineage(merge_games(new_rows, landed))
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(mode_key)
-    spark.conf.set(mode_key, "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("season").parquet(games_path)
-    finally:
-        spark.conf.set(mode_key, previous)
-
-    lines = g.coerce_line_values(src["betting_lines"]).join(
+    lines_path, waiting_path = (os.path.join(dest_dir, *p) for p in (["betting_lines"], ["quarantine", "betting_lines"]))
+    new_lines = g.coerce_line_values(src["betting_lines"]).join(
         src["betting_lines"].select("line_id", "provider", "spread_open", "over_under_open",
                                     "moneyline_home", "moneyline_away"), "line_id")
+    lines = cut_lineage(_with_landed(new_lines, [lines_path, waiting_path], ["line_id"]))
+
+    games_path = os.path.join(dest_dir, "games")
+    own_columns = [c for c in LANDED_GAME_COLUMNS if c not in GAME_COLUMNS_OF_LINES]
+    games = g.flatten_team_info(g.current_games(src["games"])).select(*own_columns)
+    if exists(spark, games_path):
+        landed = spark.read.parquet(games_path)
+        # New lines change their games' values too, also in seasons without a new game.
+        touched = games.select("season").union(
+            landed.join(new_lines.select("game_id"), "game_id", "left_semi").select("season")).distinct()
+        games = merge_games(games, landed.join(touched, "season", "left_semi"))
+    # Materialise the merge before replacing the partitions it was read from.
+    merged = cut_lineage(games.join(g.first_line_values(lines), "game_id", "left").withColumn(
+        "line_count", F.coalesce("line_count", F.lit(0)).cast("bigint")).select(*LANDED_GAME_COLUMNS))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(games_path)
+
     known = spark.read.parquet(games_path).select("game_id")
-    _merge(lines.join(known, "game_id", "left_semi"), os.path.join(dest_dir, "betting_lines"), ["line_id"])
-    _merge(lines.join(known, "game_id", "left_anti"),
-           os.path.join(dest_dir, "quarantine", "betting_lines"), ["line_id"])
+    write_table_version(lines.join(known, "game_id", "left_semi"), lines_path)
+    write_table_version(lines.join(known, "game_id", "left_anti"), waiting_path)
     _merge(g.weather_once(src["game_weather"]), os.path.join(dest_dir, "game_weather"), ["game_id"])
     _merge(g.ratings_once(src["team_ratings"]), os.path.join(dest_dir, "team_ratings"), ["team_id", "year"])
     _merge(src["team_metrics"].dropDuplicates(["team_id", "year", "seq"]),

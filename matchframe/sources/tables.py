@@ -103,13 +103,26 @@ TRANSITIONS = _struct(
     ("action", _I), ("reward", _D), ("next_state", _I), ("done", _B),
     ("grid_size", _I), ("logged_ts", _TS), ("received_ts", _TS))
 
+FEED_PAGES = _struct(
+    ("page_id", _L), ("fetch_id", _L), ("page_offset", _I),
+    ("received_ts", _TS), ("body", _S))
+
+MODEL_SCORES = _struct(
+    ("score_id", _L), ("training_id", _L), ("side", _S), ("family", _S),
+    ("test_rows", _L), ("rmse", _D), ("mae", _D), ("r2", _D), ("scored_ts", _TS))
+
+STORED_MODELS = _struct(
+    ("model_id", _L), ("training_id", _L), ("side", _S), ("family", _S),
+    ("stored_ts", _TS))
+
 SCHEMAS = {
     "games": GAMES, "betting_lines": BETTING_LINES,
     "game_weather": GAME_WEATHER, "team_ratings": TEAM_RATINGS,
     "team_metrics": TEAM_METRICS, "teams": TEAMS,
     "matchup_requests": MATCHUP_REQUESTS,
     "initiative_inputs": INITIATIVE_INPUTS, "rubric": RUBRIC, "posts": POSTS,
-    "replies": REPLIES, "transitions": TRANSITIONS,
+    "replies": REPLIES, "transitions": TRANSITIONS, "feed_pages": FEED_PAGES,
+    "model_scores": MODEL_SCORES, "stored_models": STORED_MODELS,
 }
 
 FEED_TABLES = ["games", "betting_lines", "game_weather", "team_ratings",
