@@ -63,8 +63,8 @@ def _carry_window(side: str) -> Window:
 
 def series_carry(games: DataFrame, side: str, tail: int = 4) -> DataFrame:
     """Per (team, calendar year) of one side's series, what earlier years
-    carry in: the last start time (``_carry_t``), the running sum and count
-    of points (``_csum``, ``_ccnt``) and the last ``tail`` rows' points in
+    carry in: the last start time (``_carry_t``), the number of games
+    (``_cgames``), the running sum and count of points (``_csum``, ``_ccnt``) and the last ``tail`` rows' points in
     order (``_cvals``).  The table has one row per team-year."""
     team, p = f"{side}_team_id", F.col(f"{side}_points")
     x = games.withColumn("_bucket", time_bucket())
@@ -73,13 +73,14 @@ def series_carry(games: DataFrame, side: str, tail: int = 4) -> DataFrame:
         F.col("start_ts").desc_nulls_first(), F.col("game_id").desc())
     k = F.row_number().over(from_end)
     per_year = (x.withColumn("_k", k).groupBy(team, "_bucket").agg(
-        F.max(t).alias("_ylast"), F.sum(p).alias("_ysum"), F.count(p).alias("_ycnt"),
+        F.max(t).alias("_ylast"), F.count("*").alias("_ygames"), F.sum(p).alias("_ysum"), F.count(p).alias("_ycnt"),
         F.array_sort(F.collect_list(F.when(F.col("_k") <= tail, F.struct(
             (-F.col("_k")).alias("o"), p.alias("p"))))).alias("_tail")))
     cw = _carry_window(side)
     return per_year.select(
         team, "_bucket",
         F.max("_ylast").over(cw).alias("_carry_t"),
+        F.coalesce(F.sum("_ygames").over(cw), F.lit(0)).alias("_cgames"),
         F.coalesce(F.sum("_ysum").over(cw), F.lit(0.0)).alias("_csum"),
         F.coalesce(F.sum("_ycnt").over(cw), F.lit(0)).alias("_ccnt"),
         F.flatten(F.collect_list(F.transform("_tail", lambda v: F.struct(v["p"].alias("p"))))
@@ -91,7 +92,7 @@ def _with_carry(games: DataFrame, side: str, tail: int = 4) -> DataFrame:
     return x.join(series_carry(games, side, tail), [f"{side}_team_id", "_bucket"], "left")
 
 
-CARRY_COLUMNS = ["_bucket", "_carry_t", "_csum", "_ccnt", "_cvals"]
+CARRY_COLUMNS = ["_bucket", "_carry_t", "_cgames", "_csum", "_ccnt", "_cvals"]
 
 
 def _rest_from_carry(side: str) -> F.Column:
@@ -148,16 +149,7 @@ def streaks(games: DataFrame, sides=SIDES) -> DataFrame:
     return out
 
 
-def _mean_of(values: F.Column) -> F.Column:
-    """Mean of the non-NULL ``p`` fields of an array of structs (NULL if none)."""
-    acc = F.aggregate(values, F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
-                      lambda a, v: F.struct(
-                          (a["s"] + F.coalesce(v["p"], F.lit(0.0))).alias("s"),
-                          (a["n"] + F.when(v["p"].isNotNull(), 1).otherwise(0)).alias("n")))
-    return F.when(acc["n"] > 0, acc["s"] / acc["n"])
-
-
-def _mean_of(values: F.Column) -> F.Column:
+def mean_of(values: F.Column) -> F.Column:
     """Mean of the non-NULL ``p`` fields of an array of structs (NULL if none)."""
     acc = F.aggregate(values, F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
                       lambda a, v: F.struct(
@@ -180,7 +172,7 @@ def _history_from_carry(side: str, recent=(3, 5)) -> dict:
         cv = F.coalesce(F.col("_cvals"), empty)
         extra = F.when(need <= 0, empty).when(F.size(cv) <= need, cv) \
             .otherwise(F.slice(cv, -need, need))
-        cols[f"{side}_last{n}_avg"] = _mean_of(F.concat(extra, own))
+        cols[f"{side}_last{n}_avg"] = mean_of(F.concat(extra, own))
     return cols
 
 

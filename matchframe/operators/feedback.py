@@ -284,6 +284,43 @@ def grade_feedback(prompts: DataFrame, replies: DataFrame) -> DataFrame:
                     *scores, source.alias("score_source"))
 
 
+def scored_posts(posts: DataFrame, graded: DataFrame) -> DataFrame:
+    """Graded posts with their week, discussion and student; scores that only stand in are NULL."""
+    real = F.col("score_source").isin("parsed", "regex")
+    return posts.select("post_id", "student_id", "week", "discussion", "posted_ts").join(
+        graded.select("post_id", *[F.when(real, F.col(m)).alias(m) for m in METRICS], real.alias("scored")), "post_id")
+
+
+def discussion_report(posts: DataFrame, rubric: DataFrame, graded: DataFrame) -> DataFrame:
+    """Per discussion of the rubric: graded posts, students, and mean scores of the posts that have real ones."""
+    sums = scored_posts(posts, graded).groupBy("week", "discussion").agg(
+        F.count("*").alias("posts"), F.countDistinct("student_id").alias("students"),
+        F.count_if("scored").alias("scored"), *[F.avg(m).alias(m) for m in METRICS])
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return rubric.select("week", "discussion", "title").dropDuplicates(["week", "discussion"]).join(
+        sums, ["week", "discussion"], "left").select(
+        "week", "discussion", "title", count("posts"), count("students"), count("scored"), *METRICS)
+
+
+def student_progress(posts: DataFrame, rubric: DataFrame, graded: DataFrame) -> DataFrame:
+    """Per student: discussions answered and missing, and mean, first and latest score.
+
+    A post's score is the mean of its three scores.
+    """
+    score = F.when(F.col("scored"), sum(F.col(m) for m in METRICS) / len(METRICS))
+    when = F.when(F.col("scored"), F.struct("posted_ts", "post_id"))
+    sums = scored_posts(posts, graded).withColumn("score", score).groupBy("student_id").agg(
+        F.count("*").alias("posts"), F.countDistinct("week", "discussion").alias("discussions"),
+        F.count_if("scored").alias("scored"), F.avg("score").alias("mean_score"),
+        F.min_by("score", when).alias("first_score"), F.max_by("score", when).alias("latest_score"))
+    asked = rubric.agg(F.countDistinct("week", "discussion").alias("asked"))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return posts.select("student_id").distinct().join(sums, "student_id", "left").crossJoin(F.broadcast(asked)).select(
+        "student_id", count("posts"), count("discussions"),
+        (F.col("asked") - F.coalesce("discussions", F.lit(0))).alias("missing"), count("scored"),
+        "mean_score", "first_score", "latest_score")
+
+
 def extract_palettes(replies: DataFrame) -> DataFrame:
     """Hex colours ``#RRGGBB`` named in each palette reply, in order with
     repeats; a reply with none gives one row with ``has_colours`` false."""

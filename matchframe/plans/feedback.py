@@ -30,6 +30,18 @@ def grade_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.grade_feedback(fb.build_prompts(t.posts, t.rubric), t.replies)
 
 
+def discussion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each course discussion went: posts, students and mean scores."""
+    t = tables(spark, data_dir)
+    return fb.discussion_report(t.posts, t.rubric, grade_feedback(spark, data_dir))
+
+
+def student_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's discussions and scores so far."""
+    t = tables(spark, data_dir)
+    return fb.student_progress(t.posts, t.rubric, grade_feedback(spark, data_dir))
+
+
 def extract_palettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hex colours named in each palette reply."""
     return fb.extract_palettes(tables(spark, data_dir).replies)

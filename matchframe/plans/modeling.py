@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import games as g
 from matchframe.operators import modeling as md
+from matchframe.operators.quantiles import add_quantiles, fit_quantiles
 from matchframe.operators.stats import with_scalars
 from matchframe.plans.base import CURRENT_GAMES_CTE, WEATHER_CTE, tables
 from matchframe.session import cut_lineage
@@ -436,12 +437,13 @@ def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.segment_models(s)
 
 
+def quantile_bounds(split: DataFrame) -> DataFrame:
+    """Test games of ``split`` with the bounds of models fitted on its training games."""
+    fitted = fit_quantiles(split.where(F.col("split") == "train"), md.FEATURES)
+    return add_quantiles(split.where(F.col("split") == "test"), fitted)
+
+
 def train_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """0.1 and 0.9 bounds of margin and total for every test game."""
-    from matchframe.operators import training as tr
-    s = md.median_impute(split_games(spark, data_dir))
-    train = s.where(F.col("split") == "train")
-    test = s.where(F.col("split") == "test")
-    out = tr.linear_quantile_bounds(train, test, "margin")
-    out = tr.linear_quantile_bounds(train, out, "total")
-    return out.select("game_id", "margin_lo", "margin_hi", "total_lo", "total_hi")
+    return quantile_bounds(split_games(spark, data_dir)).select(
+        "game_id", "margin_lo", "margin_hi", "total_lo", "total_hi")

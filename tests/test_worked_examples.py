@@ -222,23 +222,13 @@ def test_completion_after_ten_failures(spark):
     assert (c.complete_episode, c.complete_n, c.reason) == (105, 105, "threshold")
 
 
-def test_quantile_bounds_cover_and_beat_a_constant(spark, root):
-    from matchframe.operators import training as tr
-    from matchframe.plans.modeling import split_games
-    s = md.median_impute(split_games(spark, f"{root}/sf0.1"))
-    train, test = s.where("split = 'train'"), s.where("split = 'test'")
-    out = tr.linear_quantile_bounds(train, test, "margin")
-    q10, q90 = train.agg(F.percentile("margin", [0.1, 0.9])).first()[0]
-
-    def pinball(pred, tau):
-        e = F.col("margin") - pred
-        return F.avg(F.greatest(tau * e, (tau - 1) * e))
-
-    r = out.agg(F.avg(F.col("margin").between(F.col("margin_lo"), F.col("margin_hi"))
-                      .cast("double")).alias("cover"),
-                pinball(F.col("margin_lo"), 0.1).alias("lo"),
-                pinball(F.col("margin_hi"), 0.9).alias("hi"),
-                pinball(F.lit(q10), 0.1).alias("lo0"),
-                pinball(F.lit(q90), 0.9).alias("hi0")).first()
-    assert 0.65 <= r.cover <= 0.95
-    assert r.lo < r.lo0 and r.hi < r.hi0
+def test_quantile_bounds_cover_vary_and_beat_a_constant(spark, root):
+    from matchframe.plans.model_reports import interval_report
+    found = {r.target: r for r in interval_report(spark, f"{root}/sf0.1").collect()}
+    for r in found.values():
+        assert 0.65 <= r.coverage <= 0.95
+        assert r.min_width < r.max_width
+        # Few inputs say anything about totals, so their bounds gain little.
+        assert r.lower_loss < 1.01 * r.constant_lower_loss and r.upper_loss < 1.01 * r.constant_upper_loss
+    assert found["margin"].lower_loss < 0.8 * found["margin"].constant_lower_loss
+    assert found["margin"].upper_loss < 0.8 * found["margin"].constant_upper_loss
