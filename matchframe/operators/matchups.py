@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.exprs import flag
-from matchframe.operators.games import SIDES, ratings_once
+from matchframe.operators.features import rest_days
+from matchframe.operators.games import SIDES, ratings_once, with_weather
 from matchframe.operators.lookups import label_team
 from matchframe.operators.stats import with_scalars
 
@@ -26,6 +27,9 @@ FORM_WEIGHTS = [0.35, 0.25, 0.2, 0.15, 0.05]
 # Weights of the latest three meetings in the head-to-head factor.
 H2H_WEIGHTS = [0.5, 0.3, 0.2]
 GAMES_FOR_FULL_WEIGHT = 24.0
+USUAL_WEEK = 7
+USUAL_REST_DAYS = 7
+FULL_REST_DAYS = 14  # more rest, such as the break between seasons, brings nothing further
 
 
 def resolved(requests: DataFrame) -> DataFrame:
@@ -281,13 +285,33 @@ def dynamic_weights(requests: DataFrame, games: DataFrame, ratings: DataFrame) -
         for k, v in w.items()])
 
 
+def latest_rest(games: DataFrame) -> DataFrame:
+    """Each team's rest before its latest game on each side, at most :data:`FULL_REST_DAYS`."""
+    rested = rest_days(games)
+    return rested.select("game_id", "start_ts", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("side"), F.col(f"{s}_team").alias("team"), F.col(f"{s}_rest_days").alias("days"))
+        for s in SIDES]))).groupBy("team", "side").agg(F.max_by(
+            F.when(F.col("days") > FULL_REST_DAYS, FULL_REST_DAYS).otherwise(F.col("days")), F.struct("start_ts", "game_id")).alias("rest"))
+
+
+def usual_weather_effect(games: DataFrame, weather: DataFrame) -> DataFrame:
+    """Points that the usual weather of each team's home games costs both sides."""
+    usual = with_weather(games, weather, ("temperature", "wind_speed")).groupBy("home_team").agg(
+        F.avg("temperature").alias("temperature"), F.avg("wind_speed").alias("wind"))
+    cold_or_hot = F.when(F.col("temperature") < 40, -1.0).when(F.col("temperature") > 85, -0.5).otherwise(0.0)
+    windy = F.when(F.col("wind") > 15, -0.1 * F.col("wind")).otherwise(0.0)
+    return usual.select("home_team", (cold_or_hot + windy).alias("weather_term"))
+
+
 def heuristic_scores(requests: DataFrame, games: DataFrame, ratings: DataFrame,
-                     metrics: DataFrame) -> DataFrame:
+                     metrics: DataFrame, weather: DataFrame) -> DataFrame:
     """Model-free predicted scores of each request with every factor shown.
 
     home = avg + w_base * strength + w_form * form + edge + shared + home edge
     away = avg + w_base * strength + w_form * form - edge + shared, where
-    edge sums the head-to-head, conference, efficiency and ranking terms.
+    edge sums the head-to-head, conference, efficiency, ranking and rest terms
+    and shared the season's progress (week 7 for requests without a season or
+    with one that has no games) and the usual weather at the host's.
     Rounded to one place; NULL when a team has no game on its side.
     """
     form = team_form(games)
@@ -339,10 +363,18 @@ def heuristic_scores(requests: DataFrame, games: DataFrame, ratings: DataFrame,
         (F.col("_home_epa") - F.col("_away_epa_allowed"))
         - (F.col("_away_epa") - F.col("_home_epa_allowed")))
     rank_term = F.col("w_rankings") * z(F.col("_home_rank") - F.col("_away_rank"))
-    edge = F.col("w_h2h") * z(F.col("h2h_factor")) + conf_term + eff_term + rank_term
+    rest = latest_rest(games)
+    for side in SIDES:
+        x = x.join(rest.where(F.col("side") == side).select(
+            F.col("team").alias(f"{side}_team"), F.col("rest").alias(f"_{side}_rest")), f"{side}_team", "left")
+    x = x.join(usual_weather_effect(games, weather), "home_team", "left")
+    rested = lambda side: F.coalesce(f"_{side}_rest", F.lit(USUAL_REST_DAYS))
+    rest_term = 0.5 * (rested("home") - rested("away"))
+    edge = F.col("w_h2h") * z(F.col("h2h_factor")) + conf_term + eff_term + rank_term + rest_term
     max_week = games.groupBy("season").agg(F.max("week").alias("_mw"))
     x = x.join(max_week, "season", "left")
-    shared = F.when(F.col("season").isNotNull(), 2 * z(F.col("_mw")) / 14).otherwise(0.0)
+    progress = 2 * F.coalesce("_mw", F.lit(USUAL_WEEK)) / 14
+    shared = progress + z(F.col("weather_term"))
     known = F.col("home_avg").isNotNull() & F.col("away_avg").isNotNull()
     home = (F.col("home_avg") + F.col("w_base") * z(F.col("home_strength"))
             + F.col("w_form") * z(F.col("home_form")) + edge + shared + z(F.col("home_edge")))
@@ -357,5 +389,6 @@ def heuristic_scores(requests: DataFrame, games: DataFrame, ratings: DataFrame,
         F.round(-F.abs(hs - as_), 1).alias("spread"), F.round(hs + as_, 1).alias("total"),
         "home_form", "away_form", "home_strength", "away_strength", "h2h_factor",
         conf_term.alias("conference_term"), eff_term.alias("efficiency_term"),
-        rank_term.alias("ranking_term"), shared.alias("shared_term"),
+        rank_term.alias("ranking_term"), rest_term.alias("rest_term"),
+        z(F.col("weather_term")).alias("weather_term"), progress.alias("season_term"),
         "w_base", "w_form", "w_h2h", "w_conference", "w_efficiency", "w_rankings")

@@ -7,7 +7,7 @@ does not grow with the number of columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,6 +176,28 @@ def validate_games(games: DataFrame) -> DataFrame:
     return rows.where(F.col("n") > 0)
 
 
+def broken_rules(games: DataFrame, required) -> Column:
+    """Rules that a row breaks, as ``rule:column``, sorted.
+
+    ``null`` and ``infinite`` are checked for the ``required`` columns,
+    ``score_range`` (0 to 100) and ``rate_range`` (0 to 1) wherever the
+    columns exist.
+    """
+    kinds = {f.name: f.dataType for f in games.schema.fields}
+    rules = {}
+    for name in required:
+        c = F.col(name)
+        number = isinstance(kinds[name], FLOATING)
+        rules[f"null:{name}"] = c.isNull() | F.isnan(c) if number else c.isNull()
+        if number:
+            rules[f"infinite:{name}"] = c.isin(float("inf"), float("-inf"))
+    for side in ("home", "away"):
+        for rule, name, most in (("score_range", f"{side}_points", 100), ("rate_range", f"{side}_postgame_win_prob", 1)):
+            if name in kinds:
+                rules[f"{rule}:{name}"] = ~F.col(name).between(0, most)
+    return F.array_sort(F.array_compact(F.array(*[F.when(broken, rule) for rule, broken in rules.items()])))
+
+
 def problem_rows(games_with_ratings: DataFrame) -> DataFrame:
     """Games missing a score or with no season Elo / FPI on either side."""
     g = games_with_ratings

@@ -325,9 +325,12 @@ SERIES_COLUMNS = ["game_id", "season", "week", "start_ts", "home_team_id", "away
 
 def feature_table(games: DataFrame, lines: DataFrame, weather: DataFrame,
                   ratings: DataFrame, metrics: DataFrame,
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: bool = True, filled: DataFrame | None = None) -> DataFrame:
     """One row per game with every cleaning, lookup and window feature.
 
+    ``filled`` can give values per ``game_id`` that take the place of the
+    columns of the same name before any feature is built from them.
+
     Order: current games, optional de-duplication, first parseable line,
     weather, both sides' seventeen season ratings with side means and
     presence flags, rolling team metrics, head-to-head, then the window
@@ -341,6 +344,8 @@ def feature_table(games: DataFrame, lines: DataFrame, weather: DataFrame,
     base = g.with_line_values(base, lines)
     base = g.with_weather(base, weather, tuple(WEATHER_READINGS))
     base = g.with_side_ratings(base, ratings, tuple(RATING_COLUMNS))
+    if filled is not None:
+        base = base.drop(*[c for c in filled.columns if c != "game_id"]).join(filled, "game_id", "left")
     base = base.withColumns({f"{b}_mean": F.coalesce(
         (F.col(f"home_{b}") + F.col(f"away_{b}")) / 2, f"home_{b}", f"away_{b}")
         for b in ("elo", "fpi", "srs")})

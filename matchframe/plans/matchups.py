@@ -83,7 +83,7 @@ def heuristic_matchup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-free scores of every matchup request with each factor."""
     t = tables(spark, data_dir)
     return mu.heuristic_scores(t.matchup_requests, g.current_games(t.games),
-                               t.team_ratings, t.team_metrics)
+                               t.team_ratings, t.team_metrics, t.game_weather)
 
 
 _RESOLVED_SQL = (f"SELECT request_id, {_label_team_sql('home_label')} AS home_team, "

@@ -10,6 +10,7 @@ from matchframe.operators import quality as q
 from matchframe.plans.base import (CURRENT_GAMES_CTE, GAME_LINES_CTE,
                                    RATINGS_CTE, WEATHER_CTE, current,
                                    sql_decimal, tables)
+from matchframe.plans.features import build_feature_table
 from matchframe.sources.tables import Tables
 
 AUDITED = ["games", "betting_lines", "game_weather", "team_ratings", "team_metrics"]
@@ -218,8 +219,9 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are ``(report, subject, measure, value)``: the feed audit,
     completeness, season coverage, duplicate groups, IQR outliers, rule
-    violations, problem games and table profiles, each summarised to
-    numbers so the report can be stored and compared across runs.
+    violations, problem games, table profiles and the missing values of the
+    feature table, each summarised to numbers so the report can be stored and
+    compared across runs.
     """
     def rows(df, report, subject, measures):
         return df.select(F.inline(F.array(*[
@@ -251,6 +253,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
              ["rows", "columns", "numeric_columns", "string_columns",
               "boolean_columns", "timestamp_columns", "nested_columns",
               "repeated_rows"]),
+        rows(q.completeness({"feature_table": build_feature_table(spark, data_dir)}), "feature_table",
+             F.col("column_name"), ["missing", "missing_pct"]),
     ]
     out = parts[0]
     for p in parts[1:]:
