@@ -232,24 +232,13 @@ def fit_linear(df: DataFrame, features, target: str, by=(), ridge: float = RIDGE
                                                  F.col(f"_sd_{c}")), F.lit(0.0))
                          for c in feats]
     k = len(zs)
-    # One row per matrix cell and training row, summed per group and cell:
-    # the upper triangle of X'X (mirrored below) and X'y.
-    cells = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), (zs[i] * zs[j]).alias("v"))
-             for i in range(k) for j in range(i, k)]
-    cells += [F.struct(F.lit(i).alias("i"), F.lit(-1).alias("j"),
-                       (zs[i] * F.col(target)).alias("v")) for i in range(k)]
-    long = z.where(F.col(target).isNotNull()).select(*by, F.inline(F.array(*cells)))
-    sums = long.groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
-    mirrored = sums.unionByName(sums.where((F.col("j") > F.col("i"))).select(
-        *by, F.col("j").alias("i"), F.col("i").alias("j"), "v"))
-    agg = mirrored.groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.when(F.col("j") >= 0, F.struct(
-            "i", "j", "v")))).alias("_m"),
-        F.array_sort(F.collect_list(F.when(F.col("j") < 0, F.struct("i", "v")))).alias("_t"))
-    n = z.where(F.col(target).isNotNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    agg = (agg.join(n, by) if by else with_scalars(agg, n)).select(
-        *by, "_n", F.transform("_m", lambda e: e["v"]).alias("_xtx"),
-        F.transform("_t", lambda e: e["v"]).alias("_xty"))
+    # The upper triangle of X'X and X'y, added up in one aggregation.
+    corner = [(a, b) for a in range(k) for b in range(a, k)]
+    sums = z.where(F.col(target).isNotNull()).groupBy(*by).agg(
+        F.count("*").alias("_n"), *[F.sum(zs[a] * zs[b]).alias(f"_x{a}_{b}") for a, b in corner],
+        *[F.sum(zs[a] * F.col(target)).alias(f"_y{a}") for a in range(k)])
+    agg = sums.select(*by, "_n", F.array(*[f"_x{min(a, b)}_{max(a, b)}" for a in range(k) for b in range(k)]).alias("_xtx"),
+                      F.array(*[f"_y{a}" for a in range(k)]).alias("_xty")).where("_n > 0")
     coef = agg.select(*by, "_n", solve_symmetric(F.col("_xtx"), F.col("_xty"), k, ridge)
                       .alias("coef"))
     return (coef.join(stats, by) if by else with_scalars(coef, stats))

@@ -274,30 +274,29 @@ def betting_errors(games_with_lines: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols=tuple(GAME_MEASURES)) -> DataFrame:
     """Pearson r and pair count for every ordered column pair.
 
-    One aggregation computes all unordered pairs; its single row is then
-    unfolded.  r is NULL with fewer than two common rows or when a column is
-    constant on them.
+    Each row is read once per column, and one aggregation grouped by that
+    column pairs it with all others.  r is NULL with fewer than two common rows
+    or when a column is constant on them.
     """
     cols = list(cols)
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    names = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    others = [f"v{i}" for i in range(len(cols))]
+    x = df.select(*[F.col(c).cast("double").alias(v) for c, v in zip(cols, others)])
+    rows = x.select(*others, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("col_a"), F.col(v).alias("own")) for c, v in zip(cols, others)])))
 
-    def varies(a, b):
+    def varies(values, where):
         # Exact, where rounding can leave a sum of squares just above 0.
-        common = F.when(F.col(b).isNotNull(), F.col(a))
+        common = F.when(where.isNotNull(), values)
         return F.min(common) < F.max(common)
 
-    found = x.agg(*[F.struct(F.regr_count(F.col(a), F.col(b)).alias("n"), F.when(
-        varies(a, b) & varies(b, a), pearson(a, b)).alias("r"))
-                    .alias(f"p{k}") for k, (a, b) in enumerate(names)])
-    half = found.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"p{k}.n").cast("bigint").alias("n"),
-                 F.when(F.col(f"p{k}.r").isNotNull(), F.lit(1.0) if a == b else F.greatest(
-                     F.lit(-1.0), F.least(F.lit(1.0), F.col(f"p{k}.r")))).alias("r"))
-        for k, (a, b) in enumerate(names)])))
-    mirror = half.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
-    return half.unionByName(mirror)
+    own = F.col("own")
+    found = rows.groupBy("col_a").agg(*[F.struct(
+        F.lit(c).alias("col_b"), F.count(own + F.col(v)).alias("n"),
+        F.when(varies(own, F.col(v)) & varies(F.col(v), own), pearson(own, F.col(v))).alias("r")).alias(v)
+        for c, v in zip(cols, others)])
+    r = F.when(F.col("r").isNotNull(), F.when(F.col("col_a") == F.col("col_b"), 1.0).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))))
+    return found.select("col_a", F.inline(F.array(*others))).select("col_a", "col_b", "n", r.alias("r"))
 
 
 def top_correlations(corr: DataFrame, targets=("home_points", "away_points"),
