@@ -427,14 +427,14 @@ def yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home-points models per conference, season period and season where a
-    segment has more than 100 training rows."""
+    """A home-points forest per conference, season period and season that has
+    more than 100 training rows, tested on held-out weeks of every season."""
     from matchframe.operators import features as ft
     from matchframe.operators import training as tr
     # Week tertiles are those of all current games, as in season_period.
     cg = g.current_games(tables(spark, data_dir).games)
-    s = ft.season_period(split_games(spark, data_dir), source=cg)
-    return tr.segment_models(s)
+    s = cut_lineage(md.week_split(scored_games(spark, data_dir)))
+    return tr.segment_models(ft.season_period(s, source=cg))
 
 
 def quantile_bounds(split: DataFrame) -> DataFrame:

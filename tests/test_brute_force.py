@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from matchframe.plans import forecasting, learning, matchups, modeling, quality, reports
 
@@ -291,23 +292,35 @@ def test_matchup_features(spark, root):
         assert r.rest_advantage == defaults["home_rest_days"] - defaults["away_rest_days"]
 
 
-def test_segment_eligibility_and_fold_bounds(spark, root):
+def test_segments_with_enough_rows_have_a_forest(spark, root):
     d = os.path.join(root, "sf0.01")
-    g = current(d).dropna(subset=["home_points", "away_points"])
-    test_season = g.season.max()
-    train = g[g.season < test_season].copy()
+    columns = ["game_id", "season", "week", "split", "home_points"]
+    g = modeling.md.week_split(modeling.scored_games(spark, d)).select(
+        *columns, F.col("home_team_info.conference").alias("conf")).toPandas()
     e1, e2 = np.quantile(current(d).week, [1 / 3, 2 / 3])
-    train["period"] = np.where(train.week <= e1, "Early", np.where(train.week <= e2, "Mid", "Late"))
-    train["conf"] = train.home_team_info.map(lambda s: s and s.get("conference"))
-    want = {}
-    for kind, col in (("conference", "conf"), ("season_period", "period"), ("season", "season")):
-        for k, n in train.dropna(subset=[col]).groupby(col).size().items():
-            want[(kind, str(k))] = n
+    g["period"] = np.where(g.week <= e1, "Early", np.where(g.week <= e2, "Mid", "Late"))
     got = {(r.segment_type, r.segment): r for r in modeling.train_segment_models(spark, d).collect()}
-    assert set(got) == set(want)
-    for key, n in want.items():
-        assert got[key].train_rows == n and got[key].eligible == (n > 100)
-
+    expected, errors = set(), []
+    for kind, col in (("conference", "conf"), ("season_period", "period"), ("season", "season")):
+        for k, rows in g.dropna(subset=[col]).groupby(col):
+            train, test = (rows[rows.split == part].home_points for part in ("train", "test"))
+            if not len(train):
+                continue
+            expected.add((kind, str(k)))
+            r = got[kind, str(k)]
+            assert (r.train_rows, r.eligible) == (len(train), len(train) > 100)
+            assert r.test_rows == (len(test) if r.eligible else None)
+            assert (r.test_mae is None) == (not r.eligible or not len(test))
+            if r.test_mae is not None:
+                errors.append((len(test), r.test_mae, abs(test - train.mean()).mean()))
+    assert set(got) == expected
+    assert sum(n * e for n, e, _ in errors) < sum(n * naive for n, _, naive in errors)
+
+
+def test_fold_bounds(spark, root):
+    d = os.path.join(root, "sf0.01")
+    g = current(d).dropna(subset=["home_points", "away_points"])
+    train = g[g.season < g.season.max()]
     ordered = train.assign(_null=train.start_ts.isna()).sort_values(["_null", "start_ts", "game_id"])
     ids = ordered.game_id.to_list()
     n, t = len(ids), len(ids) // 5
