@@ -29,7 +29,7 @@ RANKED = 2048  # units with a rank; the rest has no limit
 TILE = 512
 DENSE_FROM = 1 / 8  # filled share of a tile from which it is counted by direct address
 FILTER_BITS = 1 << 26
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
