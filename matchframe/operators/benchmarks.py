@@ -64,3 +64,28 @@ def interval_report(bounds: DataFrame, train: DataFrame) -> DataFrame:
         loss(F.col("lower"), LEVELS[0]).alias("lower_loss"), loss(F.col("upper"), LEVELS[1]).alias("upper_loss"),
         loss(F.col("constant")[0], LEVELS[0]).alias("constant_lower_loss"),
         loss(F.col("constant")[1], LEVELS[1]).alias("constant_upper_loss"))
+
+
+def feature_drift(rows: DataFrame, features) -> DataFrame:
+    """How far each season's feature values have moved from those of all earlier seasons.
+
+    ``drift`` is the largest gap between the two shares of values up to any number (0 to 1).  Games
+    are counted per season and value first; only those counts meet the later seasons.
+    """
+    counts = rows.select("season", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features]))).groupBy(
+        "season", "feature", "value").agg(F.count("*").alias("n"))
+    seasons = rows.agg(F.array_sort(F.collect_set("season")).alias("seasons"))
+    is_now = F.col("season") == F.col("of_season")
+    met = counts.crossJoin(F.broadcast(seasons)).withColumn("of_season", F.explode(F.filter(
+        F.slice("seasons", F.lit(2), F.size("seasons")), lambda s: s >= F.col("season")))).groupBy(
+        "of_season", "feature", "value").agg(F.sum(F.when(is_now, F.col("n")).otherwise(0)).alias("now"),
+                                             F.sum(F.when(is_now, 0).otherwise(F.col("n"))).alias("earlier"))
+    group = Window.partitionBy("of_season", "feature")
+    known = lambda c: F.when(F.col("value").isNotNull(), F.col(c))
+    share = lambda c: F.try_divide(F.sum(known(c)).over(group.orderBy("value")), F.sum(known(c)).over(group))
+    missing = lambda c: F.sum(F.when(F.col("value").isNull(), F.col(c)).otherwise(0)) / F.sum(c)
+    return met.withColumn("gap", F.when(F.col("value").isNotNull(), F.abs(share("now") - share("earlier")))).groupBy(
+        F.col("of_season").alias("season"), "feature").agg(
+        F.sum("now").alias("games"), F.sum("earlier").alias("earlier_games"), missing("now").alias("null_share"),
+        missing("earlier").alias("earlier_null_share"), F.max("gap").alias("drift"))

@@ -10,6 +10,7 @@ is spread over many keys.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -188,6 +189,43 @@ def greedy_paths(policy: DataFrame, transitions: DataFrame) -> DataFrame:
                       F.when(found, F.size("w.path")).otherwise(0).cast("int").alias("length"))
 
 
+def _shortest_path(moves: pd.DataFrame) -> pd.DataFrame:
+    """Breadth-first search over the distinct moves of one run, at most four per cell of its grid."""
+    came_from, reached = {0: None}, [0]
+    onward = moves[moves["onward"]].sort_values("next_state").groupby("state")["next_state"].apply(list).to_dict()
+    goals = moves[moves["goal"]].groupby("state")["next_state"].min().to_dict()
+    path = None
+    for state in reached:  # grows while it is read, nearest states first
+        if state in goals:
+            path = [goals[state]]
+            while state is not None:
+                path.append(state)
+                state = came_from[state]
+            path.reverse()
+            break
+        for following in onward.get(state, []):
+            if following not in came_from:
+                came_from[following] = state
+                reached.append(following)
+    best = moves["goal_step"].min()
+    return pd.DataFrame({"run_id": [moves["run_id"].iloc[0]], "length": [len(path or [])], "path": [path],
+                         "best_episode_length": pd.array([None if pd.isna(best) else int(best) + 2], "Int32")})
+
+
+def shortest_paths(transitions: DataFrame) -> DataFrame:
+    """Per run: the shortest way from state 0 to the goal over moves logged in any episode.
+
+    ``length`` and ``best_episode_length`` count states; without a way, ``path`` is NULL and
+    ``length`` 0.  A long log comes down to its distinct moves before a run is searched.
+    """
+    goal = F.col("reward") == GOAL_REWARD
+    moves = transitions.groupBy("run_id", "state", "next_state").agg(
+        F.bool_or(~F.col("done")).alias("onward"), F.bool_or(goal).alias("goal"),
+        F.min(F.when(goal, F.col("step"))).cast("double").alias("goal_step"))
+    return moves.groupBy("run_id").applyInPandas(
+        _shortest_path, "run_id long, length int, path array<int>, best_episode_length int")
+
+
 def finished_episodes(transitions: DataFrame) -> DataFrame:
     """One row per episode with a terminal step: its raw reward sum."""
     steps = unique_steps(transitions)

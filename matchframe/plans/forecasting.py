@@ -214,6 +214,11 @@ def forecast_initiatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_initiatives(_inputs(spark, data_dir))
 
 
+def initiative_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the range of each input moves an initiative's forecast."""
+    return fc.initiative_sensitivity(_inputs(spark, data_dir))
+
+
 def confidence_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid initiative's expected value widened by its confidence."""
     return fc.confidence_ranges(fc.forecast_initiatives(_inputs(spark, data_dir)))

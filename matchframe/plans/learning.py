@@ -40,6 +40,11 @@ def greedy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return lr.greedy_paths(lr.greedy_policy(lr.fit_q_table(steps), steps), steps)
 
 
+def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's shortest way to the goal over all its logged moves."""
+    return lr.shortest_paths(_steps(spark, data_dir))
+
+
 def episode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling reward, success share and exploration rate per episode."""
     return lr.episode_metrics(_steps(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.exprs import mean_of_present
 from matchframe.operators import games as g
+from matchframe.operators import standings
 from matchframe.operators import stats as st
 from matchframe.plans.base import (CURRENT_GAMES_CTE, GAME_LINES_CTE,
                                    RATINGS_CTE, WEATHER_CTE, current, tables)
@@ -50,6 +51,16 @@ FROM cg WHERE home_team_info.conference IS NOT NULL
 GROUP BY 1 ORDER BY home_points_mean DESC NULLS LAST, conference"""
 
 
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of every season, overall and within conferences."""
+    return standings.season_standings(g.dedupe_games(current(spark, data_dir)))
+
+
+def power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team ratings of every season from results and opponents alone."""
+    return standings.power_ratings(g.dedupe_games(current(spark, data_dir)))
+
+
 def league_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row league summary: games, seasons, hosts and conferences."""
     return st.league_overview(current(spark, data_dir))
