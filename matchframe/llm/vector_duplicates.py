@@ -19,17 +19,19 @@ from matchframe.llm.graphs import connected_components
 from matchframe.session import cut_lineage
 
 TILE = 1024
+EXACT_DIMENSIONS = 1024  # 127 * 127 * 1024 < 2**24: such sums are exact in float32
 SIMILARITY = 0.93
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """8-bit integers (as float32, whose products stay exact), scale and error.
 
-    The error is the length of the rest that rounding leaves.
+    The error is the length of the rest that rounding leaves, and a little more
+    for the arithmetic in doubles.
     """
     scale = np.maximum(np.abs(unit).max(axis=1), 1e-300) / 127
     codes = np.rint(unit / scale[:, None])
-    error = np.linalg.norm(unit - codes * scale[:, None], axis=1) + 1e-12
+    error = np.linalg.norm(unit - codes * scale[:, None], axis=1) + 1e-9
     return codes.astype(np.float32), scale, error
 
 
@@ -43,7 +45,10 @@ def close_pairs(x: np.ndarray, y: np.ndarray, similarity: float) -> tuple[np.nda
     b, sb, eb = quantise(y / ny[:, None])
     # |x.y - a.b| <= |ex| |y| + |a| |eb|, and |a| <= 1 + |ex|.
     slack = ea[:, None] + (1 + ea[:, None]) * eb
-    i, j = np.nonzero((a @ b.T) * (sa[:, None] * sb) + slack >= similarity)
+    products = np.zeros((len(a), len(b)))
+    for k in range(0, a.shape[1], EXACT_DIMENSIONS):
+        products += a[:, k:k + EXACT_DIMENSIONS] @ b[:, k:k + EXACT_DIMENSIONS].T
+    i, j = np.nonzero(products * (sa[:, None] * sb) + slack >= similarity)
     keep = [np.einsum("nd,nd->n", x[i[k:k + 65536]], y[j[k:k + 65536]])
             / (nx[i[k:k + 65536]] * ny[j[k:k + 65536]]) >= similarity for k in range(0, len(i), 65536)]
     keep = np.concatenate(keep) if keep else np.zeros(0, bool)
