@@ -21,10 +21,9 @@ from matchframe.session import cut_lineage
 SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 20
 FILTER_BITS = 1 << 25  # 4 MB; if it fills up, more lines are read again than needed
-SMALL_BUCKET = 1000
-FIRST_PLACES = 2
+SMALL_BUCKET = 200
 LINE = ("doc_id", "text_hash", "line")
-SKETCH = ("bits_a", "bits_b", "bits_c", "bits_d")
+SKETCH = ("bits_a", "bits_b")
 
 
 def line_sets(data: np.ndarray, offsets: np.ndarray):
@@ -57,13 +56,16 @@ def set_keys(first: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def set_sketches(first: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
-    """256 bits per line, as four columns; each word sets one of them."""
+    """128 bits per line, as two columns; each word flips one of them.
+
+    Words that two lines share leave no difference, however long the lines are.
+    """
     if len(first) < 2:
         return [np.zeros(0, np.int64)] * len(SKETCH)
     bits = hashes >> np.uint64(20)
     one = np.uint64(1) << (bits & np.uint64(63))
     column = (bits >> np.uint64(6)) % np.uint64(len(SKETCH))
-    return [np.bitwise_or.reduceat(np.where(column == k, one, np.uint64(0)), first[:-1]).view(np.int64)
+    return [np.bitwise_xor.reduceat(np.where(column == k, one, np.uint64(0)), first[:-1]).view(np.int64)
             for k in range(len(SKETCH))]
 
 
@@ -161,7 +163,7 @@ def _word_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _may_be_similar(similarity: float) -> Column:
     """Length, position and bit map filters on lines that share a prefix word.
 
-    Each word that only one of the lines has changes one bit at most, so the
+    Each word that only one of the lines has flips one bit, so the
     differing bits are a lower bound on such words.
     """
     small, large = F.least("l.words", "m.words"), F.greatest("l.words", "m.words")
@@ -194,22 +196,20 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     the same doc_id are one document.
 
     Equal word sets are settled by grouping.  The others meet in buckets, one
-    per word.  First one line of each bucket meets those that have the word
-    among their rarest.  Then small buckets are compared in full; in large ones each
-    round lets some lines meet all others, and a bucket is done when its lines
-    are out or compared.
+    per word.  Small buckets are compared in full; in large ones each round
+    lets some lines meet all others, and a bucket is done when its lines are
+    out or compared.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = cut_lineage(texts.mapInArrow(
         _read_lines(word_rarity(docs), similarity),
         "doc_id long, text_hash long, line int, words int, key_a long, key_b long, "
-        + "".join(f"{name} long, " for name in SKETCH) + "prefix array<int>")
-        .withColumn("row", F.monotonically_increasing_id()))
+        + "".join(f"{name} long, " for name in SKETCH) + "prefix array<int>"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), *LINE)
-    classes = cut_lineage(lines.groupBy("key_a", "key_b").agg(F.min(F.struct(order.alias("at"), "row")).alias("first")).select(
-        "key_a", "key_b", F.col("first.row").alias("node"), F.col("first.at").alias("at")))
-    heads = cut_lineage(lines.join(classes.select("node"), F.col("row") == F.col("node")).select(
-        "node", F.col("doc_id").alias("doc"), "words", *SKETCH, "prefix"))
+    # The first line of each class comes with its words, so wide rows are shuffled once.
+    classes = cut_lineage(lines.groupBy("key_a", "key_b").agg(
+        F.min(F.struct(order.alias("at"), "words", *SKETCH, "prefix")).alias("first"), F.count("*").alias("copies")).select(
+        "key_a", "key_b", "first.*", "copies", F.monotonically_increasing_id().alias("node")))
 
     def mark(some: DataFrame, out: DataFrame) -> DataFrame:
         return some.join(out.withColumn("is_out", F.lit(True)), "node", "left").withColumn(
@@ -218,26 +218,23 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     def later_of(pairs: DataFrame) -> DataFrame:
         pairs = cut_lineage(pairs)
         asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = _word_sets(docs, cut_lineage(classes.join(asked, "node").select("node", "key_a", "key_b")))
-        at = lambda name: classes.select(F.col("node").alias(name), F.col("at").alias(f"{name}_at"))
-        return overlapping(pairs, sets, similarity).join(at("a"), "a").join(at("b"), "b").select(
+        asked = cut_lineage(classes.join(asked, "node").select("node", "key_a", "key_b", "at"))
+        at = lambda name: asked.select(F.col("node").alias(name), F.col("at").alias(f"{name}_at"))
+        return overlapping(pairs, _word_sets(docs, asked.drop("at")), similarity).join(at("a"), "a").join(at("b"), "b").select(
             F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("node"))
 
-    # Most variants of a line share its rarest words and go at once.
     near = _may_be_similar(similarity)
-    rarest = heads.select("node", "words", *SKETCH, F.posexplode(F.slice("prefix", 1, FIRST_PLACES)).alias("place", "bucket"))
-    out = cut_lineage(later_of(leader_pairs(rarest, 1, 0, near)[0]).distinct())
+    pairs, rows = small_bucket_pairs(classes.select(
+        "node", F.col("at.doc_id").alias("doc"), "words", *SKETCH, F.posexplode("prefix").alias("place", "bucket")), near)
     # A pair is open while its later line is not out.  Within a document, or
     # without doc_id, either may be the later one.
     m_later, l_later = F.col("l.doc") < F.col("m.doc"), F.col("m.doc") < F.col("l.doc")
     wanted = near & ~F.when(m_later, F.col("m.is_out")).when(l_later, F.col("l.is_out")).otherwise(
         F.col("l.is_out") & F.col("m.is_out"))
-    pairs, rows = small_bucket_pairs(mark(heads, out).select(
-        "node", "doc", "words", *SKETCH, "is_out", F.posexplode("prefix").alias("place", "bucket")), wanted)
-    leaders, turn = 1, 1
+    out, leaders, turn = None, 1, 1
     while True:
-        rows = cut_lineage(rows)
-        out = cut_lineage(later_of(pairs).union(out).distinct())
+        rows, found = cut_lineage(rows), later_of(pairs)
+        out = cut_lineage((found.union(out) if out else found).distinct())
         # A bucket of one line, or whose lines are all out, holds no open pair.
         rows = mark(rows.drop("is_out"), out)
         live = rows.groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("is_out").alias("out")).where(
@@ -247,8 +244,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             break
         pairs, rows = leader_pairs(rows, leaders, turn, wanted)
         leaders, turn = leaders * 8, turn + 1
-    found = mark(lines.select(*LINE, "key_a", "key_b").join(classes, ["key_a", "key_b"]), out)
-    return found.where(F.col("is_out") | (F.struct(F.col("doc_id").isNull().alias("last"), *LINE) > F.col("at"))).select(*LINE)
+    losing = mark(classes.select("key_a", "key_b", "node", "at", "copies"), out).where("is_out or copies > 1")
+    return lines.select(*LINE, "key_a", "key_b").join(losing, ["key_a", "key_b"]).where(
+        F.col("is_out") | (F.struct(F.col("doc_id").isNull().alias("last"), *LINE) > F.col("at"))).select(*LINE)
 
 
 def removed_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -272,12 +270,12 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     Every document stays, if need be with an empty text.  Other columns are
     unchanged, but ``n_chars``, if there, follows the text.
     """
+    lost = F.map_from_entries(F.transform(F.array_distinct("found.removed"), lambda x: F.struct(x, F.lit(True))))
     found = repeated_lines(docs, similarity).distinct().groupBy("doc_id", "text_hash").agg(
-        F.collect_list("line").alias("removed_line_numbers")).withColumnRenamed("doc_id", "removed_doc_id")
-    both = docs.join(found, docs["doc_id"].eqNullSafe(found["removed_doc_id"])
-                     & (F.xxhash64(docs["text"]) == found["text_hash"]), "left")
-    lost = F.map_from_entries(F.transform(F.array_distinct("removed_line_numbers"), lambda x: F.struct(x, F.lit(True))))
-    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda _, k: ~F.map_contains_key(lost, k)), "\n")
-    text = F.when(F.col("removed_line_numbers").isNull(), docs["text"]).otherwise(kept)
+        F.collect_list("line").alias("removed")).alias("found")
+    both = docs.alias("docs").join(found, F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id"))
+                                   & (F.xxhash64("docs.text") == F.col("found.text_hash")), "left")
+    kept = F.array_join(F.filter(F.split("docs.text", "\n"), lambda _, k: ~F.map_contains_key(lost, k)), "\n")
+    text = F.when(F.col("found.removed").isNull(), F.col("docs.text")).otherwise(kept)
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return both.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+    return both.select(*(changed.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns))
