@@ -41,21 +41,46 @@ def season_standings(games: DataFrame) -> DataFrame:
     return table.withColumn("conf_rank", F.when(F.col("conference").isNotNull(), F.rank().over(order)))
 
 
-def _solve_season(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Ratings of one season from its pairs of teams, in both directions.
+def _solve_links(team: np.ndarray, opponent: np.ndarray, games: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Ratings that satisfy ``rating * games played - sum of opponents' ratings = margins``.
 
-    Of all solutions, least squares gives the one closest to zero, in which the ratings of each
-    group of linked teams average 0.
+    Conjugate gradients only read the list of pairs, so memory grows with the pairs of teams that
+    met, not with the square of the teams.  Starting from 0, they keep the mean of each group of
+    linked teams at 0.  What a pass leaves over is solved again, until that no longer matters.
     """
+    played = np.bincount(team, games, len(margins))
+    apply = lambda x: played * x - np.bincount(team, games * x[opponent], len(x))
+    rating = np.zeros(len(margins))
+    for _ in range(5):
+        change, left = np.zeros(len(margins)), margins - apply(rating)
+        # Below this, sums of doubles are only rounding.
+        rounding = 1e-30 * (margins @ margins + np.square(played * rating).sum())
+        step, size = left, left @ left
+        enough = max(size * 1e-24, rounding)
+        for _ in range(10 * len(margins)):
+            if not size > enough:
+                break
+            pushed = apply(step)
+            along = size / (step @ pushed)
+            change, left = change + along * step, left - along * pushed
+            size, before = left @ left, size
+            step = left + size / before * step
+        rating = rating + change
+        if not np.abs(change).max() > 1e-8:
+            break
+    return rating
+
+
+def _solve_season(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one season from its pairs of teams, in both directions."""
     ids, team = np.unique(pairs["team_id"], return_inverse=True)
     opponent = np.searchsorted(ids, pairs["opponent_id"])
-    met = np.zeros((len(ids), len(ids)))
-    met[team, opponent] = pairs["games"]
-    margins = np.bincount(team, pairs["margin"], len(ids))
-    games = met.sum(axis=1)
-    rating = np.linalg.lstsq(np.diag(games) - met, margins, rcond=1e-10)[0]
+    met = pairs["games"].to_numpy(np.float64)
+    margins, games = np.bincount(team, pairs["margin"], len(ids)), np.bincount(team, met, len(ids))
+    rating = _solve_links(team, opponent, met, margins)
     return pd.DataFrame({"season": pairs["season"].iloc[0], "team_id": ids, "games": games.astype(np.int64),
-                         "avg_margin": margins / games, "opponent_strength": met @ rating / games, "rating": rating})
+                         "avg_margin": margins / games, "rating": rating,
+                         "opponent_strength": np.bincount(team, met * rating[opponent], len(ids)) / games})
 
 
 def power_ratings(games: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from helpers import game, table
@@ -48,6 +51,21 @@ def test_power_ratings_solve_their_equations(spark, root):
         assert r.rating == pytest.approx(r.avg_margin + r.opponent_strength, abs=1e-6)
 
 
+def test_ratings_of_many_teams_take_little_memory():
+    count = 2000
+    truth = np.arange(count) % 41 - 20.0
+    team = np.concatenate([np.arange(count)] * 2)
+    opponent = np.concatenate([(np.arange(count) + 1) % count, (np.arange(count) - 1) % count])
+    pairs = pd.DataFrame({"season": 2020, "team_id": team, "opponent_id": opponent, "games": 1,
+                          "margin": truth[team] - truth[opponent]})
+    tracemalloc.start()
+    found = st._solve_season(pairs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["rating"].to_numpy() == pytest.approx(truth - truth.mean(), abs=1e-5)
+    assert peak < 5_000_000  # a matrix of all teams against all takes 32 MB
+
+
 def test_drift_is_the_largest_gap(spark):
     rows = [(2020, 1.0), (2020, 2.0), (2021, 3.0), (2021, 4.0), (2022, 3.0), (2022, 4.0), (2022, None), (2023, None)]
     found = {r.season: r for r in bm.feature_drift(spark.createDataFrame(rows, "season int, x double"), ["x"]).collect()}
