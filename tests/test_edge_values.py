@@ -30,3 +30,15 @@ def test_flags_cut_fractions_towards_zero(spark):
 def test_missing_rest_days_are_a_week(spark):
     df = spark.createDataFrame([(1, None, 3.0), (2, None, None)], "game_id long, start_ts timestamp, home_rest_days double")
     assert {r.home_rest_days for r in fill_by_rule(df, exclude=("game_id",)).collect()} == {3.0, 7.0}
+
+
+def test_ratings_are_filled_across_days_and_first_gaps_from_later(spark):
+    rows = [(1, "2020-09-01 12:00:00", None, None), (2, "2020-09-01 12:00:00", 5.0, None), (3, "2020-09-01 13:00:00", 6.0, None),
+            (4, "2020-09-02 12:00:00", None, None), (5, "2020-11-01 12:00:00", 7.0, None), (6, None, None, None)]
+    df = spark.createDataFrame(rows, "game_id long, t string, home_elo double, away_elo double").selectExpr(
+        "game_id", "cast(t as timestamp_ntz) as start_ts", "home_elo", "away_elo")
+    filled = fill_by_rule(df, exclude=("game_id",))
+    assert {r.game_id: (r.home_elo, r.away_elo) for r in filled.collect()} == {
+        1: (5.0, None), 2: (5.0, None), 3: (6.0, None), 4: (6.0, None), 5: (7.0, None), 6: (7.0, None)}
+    # A frame from each row to the end of its window is added up again for every row.
+    assert "currentrow$(), unboundedfollowing$()" not in filled._jdf.queryExecution().toString()
