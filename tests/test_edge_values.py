@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.exprs import to_flag
 from matchframe.operators.modeling import temporal_split
 from matchframe.operators.prepare import fill_by_rule
-from matchframe.operators.stats import correlation_matrix
+from matchframe.operators.stats import correlation_matrix, exact_medians
 
 
 def test_constant_on_common_rows_has_no_correlation(spark):
@@ -42,3 +42,16 @@ def test_ratings_are_filled_across_days_and_first_gaps_from_later(spark):
         1: (5.0, None), 2: (5.0, None), 3: (6.0, None), 4: (6.0, None), 5: (7.0, None), 6: (7.0, None)}
     # A frame from each row to the end of its window is added up again for every row.
     assert "currentrow$(), unboundedfollowing$()" not in filled._jdf.queryExecution().toString()
+
+
+def test_exact_medians_equal_the_built_in_ones(spark):
+    df = spark.range(30_001).selectExpr(
+        "nullif(id % 3, 0) as g", "randn(1) as a", "if(rand(2) > 0.3, floor(rand(3) * 5), null) as b",
+        "cast(null as double) as c", "if(id < 2, id, null) as d", "if(rand(4) > 0.5, double('nan'), rand(5)) as e").cache()
+    for by in ([], ["g"]):
+        built_in = df.groupBy(*by).agg(*[F.median(F.col(c).cast("double")).alias(c) for c in "abcde"])
+        found = exact_medians(df, "abcde", by)
+        assert sorted(map(str, found.collect())) == sorted(map(str, built_in.collect()))
+    assert exact_medians(df.where("false"), ["a"]).collect() == [(None,)]
+    # No aggregation keeps all values of a group.
+    assert "median(" not in found._jdf.queryExecution().toString()
