@@ -135,3 +135,19 @@ def test_line_and_rating_histograms_cover_every_value(spark, root):
          .groupBy("column_name").agg(F.sum("count").alias("c")).collect()}
     ratings = g.ratings_once(read_table(spark, d, "team_ratings"))
     assert r["elo"] == ratings.where("elo IS NOT NULL").count()
+
+
+def test_a_group_of_many_rows_stays_spread_over_tasks(spark):
+    rows = spark.range(0, 4000, 1, 8).select(F.floor(F.col("id") / 4000).alias("part"), F.col("id").cast("double").alias("x"),
+                                             (3 * F.col("id") + 1).cast("double").alias("y"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        model = md.fit_linear(rows, ["x"], "y", by=["part"], ridge=0.0)
+        guesses = md.predict_linear(rows, model, ["x"], "guess", by=["part"]).select(
+            F.spark_partition_id().alias("task"), F.abs(F.col("guess") - F.col("y")).alias("error"))
+        found = guesses.agg(F.count_distinct("task"), F.max("error")).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert found[0] == 8
+    assert found[1] < 1e-3
